@@ -57,26 +57,15 @@ _open_lock = threading.Lock()
 _opened: dict[str, "Warehouse"] = {}
 
 
-class Warehouse:
-    """A folder of written warehouse tables."""
+class TableSet:
+    """Named warehouse tables plus unified views over both venue types.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
+    Subclasses say where tables come from: ``Warehouse`` reads a folder,
+    ``MemoryTables`` wraps DataFrames (handy for small checks).
+    """
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
-    def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return the written table."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.table(name)
-
-    def has(self, name: str) -> bool:
-        return os.path.exists(os.path.join(_local(self.path(name)), "_SUCCESS"))
+        raise NotImplementedError
 
     # Unified views over both venue types ------------------------------
 
@@ -123,6 +112,50 @@ class Warehouse:
             return self.table("lookup_conferences").withColumnRenamed("conference_id", "venue_id")
         raise ValueError("venue_type must be 'journal' or 'conference'")
 
+
+
+class MemoryTables(TableSet):
+    """Warehouse tables given as DataFrames."""
+
+    def __init__(self, tables: dict[str, DataFrame]):
+        self.tables = dict(tables)
+
+    def table(self, name: str) -> DataFrame:
+        return self.tables[name]
+
+
+class Warehouse(TableSet):
+    """A folder of written warehouse tables."""
+
+    def __init__(self, spark: SparkSession, root: str, locations: dict[str, str] | None = None):
+        self.spark = spark
+        self.root = root
+        self.locations = dict(locations or {})
+
+    def path(self, name: str) -> str:
+        return self.locations.get(name) or os.path.join(self.root, name)
+
+    def snapshot_path(self, name: str) -> str:
+        return os.path.join(self.root, "snapshots", name)
+
+    def snapshot(self, name: str) -> DataFrame | None:
+        """A stored aggregate snapshot, or None when not materialised."""
+        path = self.snapshot_path(name)
+        if path_exists(self.spark, os.path.join(path, "_SUCCESS")):
+            return self.spark.read.parquet(path)
+        return None
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Replace table ``name`` with ``df`` and return the written table."""
+        df.write.mode("overwrite").parquet(self.path(name))
+        return self.table(name)
+
+    def has(self, name: str) -> bool:
+        return path_exists(self.spark, os.path.join(self.path(name), "_SUCCESS"))
+
     # Opening ------------------------------------------------------------
 
     @classmethod
@@ -149,16 +182,20 @@ class Warehouse:
             if cached is not None and cached.spark is spark:
                 return cached
             wh = cls(spark, root)
-            if not os.path.exists(os.path.join(_local(root), _DONE_MARKER)):
+            marker = os.path.join(root, _DONE_MARKER)
+            if not path_exists(spark, os.path.join(marker, "_SUCCESS")):
                 build_warehouse(sources, wh, journal_cutoff, conference_cutoff)
-                with open(os.path.join(_local(root), _DONE_MARKER), "w") as marker:
-                    marker.write("complete\n")
+                spark.createDataFrame([("complete",)], "state string").write.mode("overwrite").json(marker)
             _opened[root] = wh
             return wh
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
 
 
 def build_warehouse(
