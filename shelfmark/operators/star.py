@@ -9,7 +9,7 @@ the author side first keeps a repeated source id from multiplying rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import (
@@ -77,26 +77,39 @@ def author_occurrences(staged: DataFrame, source_rank: int) -> DataFrame:
     )
 
 
-def build_authors(conference_staged: DataFrame, journal_staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Author dimension and the spelling -> author_id map used by bridges.
+def author_spellings(conference_staged: DataFrame, journal_staged: DataFrame) -> DataFrame:
+    """Every distinct cleaned author spelling with its first occurrence and
+    fold key: author_name, first, _key.
 
-    All rows of both dumps count, conference papers first.  One author per
-    fold key; the name is the first spelling met; ids follow the names in
-    code-point order.  Returns (lookup_authors, spellings) where spellings has
-    (author_name, author_id) for every distinct cleaned spelling.
+    All rows of both dumps count, conference papers first.  The spelling
+    count is pre-aggregated per task before the shuffle, so a prolific name
+    costs one row per task.
     """
     occurrences = author_occurrences(conference_staged, 0).unionByName(author_occurrences(journal_staged, 1))
-    spellings = (
+    return (
         occurrences.groupBy("author_name")
         .agg(F.min("first").alias("first"))
         .withColumn("_key", fold_key(F.col("author_name")))
     )
+
+
+def number_authors(spellings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Author dimension and spelling -> author_id map from ``author_spellings``.
+
+    One author per fold key; the name is the first spelling met; ids follow
+    the names in code-point order.
+    """
     authors = spellings.groupBy("_key").agg(F.min_by("author_name", "first").alias("author_name"))
     authors = number_rows(authors, ["author_name"], "author_id")
     spelling_map = spellings.join(authors.select("_key", "author_id"), "_key").select("author_name", "author_id")
     return authors.select("author_id", "author_name"), spelling_map
 
 
+def build_authors(conference_staged: DataFrame, journal_staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Author dimension and the spelling -> author_id map used by bridges."""
+    return number_authors(author_spellings(conference_staged, journal_staged))
+
+
 # ---------------------------------------------------------------------------
 # Journals
 
@@ -112,20 +125,32 @@ def journal_names(journal_staged: DataFrame) -> DataFrame:
     )
 
 
+def journal_groups(names: DataFrame) -> DataFrame:
+    """One row per fold key of ``journal_names``: first spelling and position."""
+    return names.groupBy("_key").agg(
+        F.min_by("journal", "_first").alias("journal"), F.min("_first").alias("_first")
+    )
+
+
 def build_journals(
-    journal_staged: DataFrame, rankings: DataFrame, cutoff: float = 80
+    journal_staged: DataFrame,
+    rankings: DataFrame,
+    cutoff: float = 80,
+    resolution: DataFrame | None = None,
+    names: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Journal dimension, name -> journal_id map and the resolution table.
 
     One journal per fold key of the names of all rows (rejected included);
     title is the first spelling, ids follow first appearance.  Ranking
-    columns come from the row ``resolve_journals`` picks.
+    columns come from the row ``resolve_journals`` picks (pass a stored
+    ``resolution`` to reuse one).
     """
-    names = journal_names(journal_staged)
-    groups = names.groupBy("_key").agg(
-        F.min_by("journal", "_first").alias("journal"), F.min("_first").alias("_first")
-    )
-    resolution = resolve_journals(groups.select("journal"), rankings, cutoff)
+    if names is None:
+        names = journal_names(journal_staged)
+    groups = journal_groups(names)
+    if resolution is None:
+        resolution = resolve_journals(groups.select("journal"), rankings, cutoff)
     ranked = rankings.select(
         "sourceid",
         *[F.substring(trim_ws(F.col(c)), 1, w).alias(c) for c, w in JOURNAL_TEXT_WIDTHS.items()],
@@ -160,6 +185,10 @@ def conference_aliases(conference_staged: DataFrame) -> DataFrame:
     same fold key are one conference, titled by the form that occurs first.
     Booktitles with an empty form are absent.  Output: booktitle,
     conference_title, _first (first position of the conference).
+
+    The canonical form and its key are computed once per distinct booktitle;
+    the conference of each booktitle comes from a window over the booktitles
+    sharing a key (the variants of one conference).
     """
     valid = conference_staged.filter(F.col("reason").isNull())
     booktitles = (
@@ -167,33 +196,31 @@ def conference_aliases(conference_staged: DataFrame) -> DataFrame:
         .agg(F.min("record_no").alias("_seen"))
         .withColumn("_canonical", canonicalize_booktitle(F.col("booktitle")))
         .filter(F.col("_canonical") != "")
-    )
-    forms = (
-        booktitles.groupBy("_canonical")
-        .agg(F.min("_seen").alias("_seen"))
         .withColumn("_key", fold_key(F.col("_canonical")))
     )
-    groups = forms.groupBy("_key").agg(
-        F.min_by("_canonical", "_seen").alias("conference_title"), F.min("_seen").alias("_first")
-    )
-    return (
-        booktitles.join(forms.select("_canonical", "_key"), "_canonical")
-        .join(groups, "_key")
-        .select("booktitle", "conference_title", "_first")
+    variants = Window.partitionBy("_key")
+    return booktitles.select(
+        "booktitle",
+        F.min_by("_canonical", "_seen").over(variants).alias("conference_title"),
+        F.min("_seen").over(variants).alias("_first"),
     )
 
 
 def build_conferences(
-    aliases: DataFrame, rankings: DataFrame, cutoff: float = 88
+    aliases: DataFrame,
+    rankings: DataFrame,
+    cutoff: float = 88,
+    resolution: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Conference dimension and the resolution table.
 
     One row per canonical conference, ids by first appearance; acronym,
     rank_value and primary_for from the ranking row ``resolve_conferences``
-    picks, trimmed and cut.
+    picks, trimmed and cut (pass a stored ``resolution`` to reuse one).
     """
     conferences = aliases.groupBy("conference_title").agg(F.min("_first").alias("_first"))
-    resolution = resolve_conferences(conferences.select("conference_title"), rankings, cutoff)
+    if resolution is None:
+        resolution = resolve_conferences(conferences.select("conference_title"), rankings, cutoff)
     ranked = rankings.select(
         "entry_id",
         *[F.substring(trim_ws(F.col(c)), 1, w).alias(c) for c, w in CONFERENCE_TEXT_WIDTHS.items()],

@@ -49,6 +49,8 @@ BUILD_SIDE_TABLES = [
     "conference_titles",
     "journal_name_map",
     "author_spellings",
+    "author_spelling_keys",
+    "journal_name_keys",
     "match_statistics",
 ]
 
@@ -218,18 +220,26 @@ def build_warehouse(
 
     wh.write(star.build_research_fields(sources.research_fields()), "lookup_field_of_research_categories")
 
-    authors, spellings = star.build_authors(c_stage, j_stage)
+    keyed = wh.write(star.author_spellings(c_stage, j_stage), "author_spelling_keys")
+    authors, spellings = star.number_authors(keyed)
     wh.write(authors, "lookup_authors")
     spellings = wh.write(spellings, "author_spellings")
 
-    journals, name_map, j_res = star.build_journals(j_stage, j_rank, journal_cutoff)
-    j_res = wh.write(j_res, "journal_resolution")
+    names = wh.write(star.journal_names(j_stage), "journal_name_keys")
+    j_res = wh.write(
+        matching.resolve_journals(star.journal_groups(names).select("journal"), j_rank, journal_cutoff),
+        "journal_resolution",
+    )
+    journals, name_map, _ = star.build_journals(j_stage, j_rank, journal_cutoff, resolution=j_res, names=names)
     wh.write(journals, "lookup_journals")
     name_map = wh.write(name_map, "journal_name_map")
 
     aliases = wh.write(star.conference_aliases(c_stage), "conference_aliases")
-    conferences, c_res = star.build_conferences(aliases, c_rank, conference_cutoff)
-    c_res = wh.write(c_res, "conference_resolution")
+    c_res = wh.write(
+        matching.resolve_conferences(aliases.select("conference_title").distinct(), c_rank, conference_cutoff),
+        "conference_resolution",
+    )
+    conferences, _ = star.build_conferences(aliases, c_rank, conference_cutoff, resolution=c_res)
     conferences = wh.write(conferences, "conference_titles")
     wh.write(conferences.drop("conference_title"), "lookup_conferences")
 
