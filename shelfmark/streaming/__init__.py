@@ -1,0 +1 @@
+"""Running the full refresh when new raw files arrive."""

@@ -38,3 +38,17 @@ def rows(df, *cols):
     if cols:
         df = df.select(*cols)
     return sorted(tuple(r) for r in df.collect())
+
+
+@pytest.fixture(scope="session")
+def fixture_source(spark, tmp_path_factory):
+    from tests.fixture import write_fixture
+
+    return write_fixture(spark, str(tmp_path_factory.mktemp("raw")))
+
+
+@pytest.fixture(scope="session")
+def fixture_wh(spark, fixture_source, tmp_path_factory):
+    from shelfmark.plans.warehouse import Warehouse
+
+    return Warehouse.for_sources(spark, fixture_source, root=str(tmp_path_factory.mktemp("wh")))

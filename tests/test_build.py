@@ -6,17 +6,17 @@ from pyspark.sql import functions as F
 from shelfmark.operators import quality
 from shelfmark.plans.warehouse import Warehouse
 from tests.conftest import rows
-from tests.fixture import ARTICLES, PAPERS, write_fixture
+from tests.fixture import ARTICLES, PAPERS
 
 
 @pytest.fixture(scope="module")
-def source(spark, tmp_path_factory):
-    return write_fixture(spark, str(tmp_path_factory.mktemp("raw")))
+def source(fixture_source):
+    return fixture_source
 
 
 @pytest.fixture(scope="module")
-def wh(spark, source, tmp_path_factory):
-    return Warehouse.for_sources(spark, source, root=str(tmp_path_factory.mktemp("wh")))
+def wh(fixture_wh):
+    return fixture_wh
 
 
 def test_journal_resolution(wh):
