@@ -34,6 +34,7 @@ from shelfmark.functions.text import (
     parse_whole,
     trim_ws,
 )
+from shelfmark.session import checkpoint_dir
 
 JOURNAL_METRICS = [
     ("sjr_index", "sjr_index", "double"),
@@ -95,14 +96,23 @@ def match_exact_title(names: DataFrame, rankings: DataFrame, name_col: str = "jo
 
     Output: ``name_col``, sourceid (NULL when none; first row per form wins).
     """
+    left = names.select(name_col, normalize_title(F.col(name_col)).alias("_form"))
+    return _match_forms(left, _ranking_forms(rankings, "sourceid"), name_col, "sourceid")
+
+
+def _ranking_forms(rankings: DataFrame, key_col: str) -> DataFrame:
+    """Ranking rows with their normalised title: key, record_no, _form."""
+    return rankings.select(key_col, "record_no", normalize_title(F.col("title")).alias("_form"))
+
+
+def _match_forms(left: DataFrame, right_forms: DataFrame, name_col: str, key_col: str) -> DataFrame:
+    """Left names joined to the first ranking row of equal non-empty form."""
     right = (
-        rankings.select(normalize_title(F.col("title")).alias("_form"), "sourceid", "record_no")
-        .filter(F.col("_form") != "")
+        right_forms.filter(F.col("_form") != "")
         .groupBy("_form")
-        .agg(F.min_by("sourceid", "record_no").alias("sourceid"))
+        .agg(F.min_by(key_col, "record_no").alias(key_col))
     )
-    left = names.select(name_col, normalize_title(F.col(name_col)).alias("_form"))
-    return left.join(right, "_form", "left").select(name_col, "sourceid")
+    return left.join(right, "_form", "left").select(name_col, key_col)
 
 
 def generated_acronyms(rankings: DataFrame) -> DataFrame:
@@ -219,7 +229,18 @@ def fuzzy_title_match(
         "_rform",
     ).filter(F.size("_toks") > 0).withColumn("_id", F.concat(F.lit("R"), F.col("_rform")))
 
-    sides = lf.select("_id", "_toks", "_len", "_set").unionByName(rf.select("_id", "_toks", "_len", "_set"))
+    # Both sides are venue-sized and feed every branch below; materialise
+    # them once in the shared checkpoint folder instead of re-deriving the
+    # normalised forms in each branch.
+    checkpoint_dir(lf.sparkSession)
+    both = (
+        lf.select("_id", F.col("_lform").alias("_form"), F.lit(None).cast("long").alias("_order"), "_toks", "_len", "_set")
+        .unionByName(rf.select("_id", F.col("_rform").alias("_form"), F.col("_order").cast("long"), "_toks", "_len", "_set"))
+        .checkpoint(eager=True)
+    )
+    lf = both.filter(F.col("_id").startswith("L")).withColumnRenamed("_form", "_lform")
+    rf = both.filter(F.col("_id").startswith("R")).withColumnRenamed("_form", "_rform")
+    sides = both.select("_id", "_toks", "_len", "_set")
 
     # Shared-token candidates.
     tok_freq = sides.select(F.explode("_toks").alias("_tok")).groupBy("_tok").agg(F.count(F.lit(1)).alias("_freq"))
@@ -270,17 +291,25 @@ def resolve_journals(names: DataFrame, rankings: DataFrame, cutoff: float = 80)
     similarity join ('fuzzy', with its score); else 'none'.
     Output: journal, sourceid, match_method, score.
     """
-    names = names.select("journal").distinct()
-    exact = match_exact_title(names, rankings).withColumnRenamed("sourceid", "_exact")
-    acronym = match_generated_acronym(names, rankings).withColumnRenamed("sourceid", "_acr")
-    staged = (
-        names.join(exact, "journal", "left")
-        .join(acronym, "journal", "left")
-        .withColumn("_shaped", is_acronym_shaped(F.col("journal")))
-        .withColumn("_form", normalize_title(F.col("journal")))
+    # Names and ranking rows are venue-sized; their comparison forms are
+    # derived once and materialised, and every match below reads them.
+    checkpoint_dir(names.sparkSession)
+    names = (
+        names.select("journal")
+        .distinct()
+        .select(
+            "journal",
+            normalize_title(F.col("journal")).alias("_form"),
+            is_acronym_shaped(F.col("journal")).alias("_shaped"),
+        )
+        .checkpoint(eager=True)
     )
+    forms = _ranking_forms(rankings, "sourceid").checkpoint(eager=True)
+    exact = _match_forms(names, forms, "journal", "sourceid").withColumnRenamed("sourceid", "_exact")
+    acronym = match_generated_acronym(names.select("journal"), rankings).withColumnRenamed("sourceid", "_acr")
+    staged = names.join(exact, "journal", "left").join(acronym, "journal", "left")
     residue = staged.filter(F.col("_exact").isNull() & ~F.col("_shaped")).select(F.col("_form").alias("left_title"))
-    right = rankings.select(normalize_title(F.col("title")).alias("right_title"), "sourceid", "record_no")
+    right = forms.select(F.col("_form").alias("right_title"), "sourceid", "record_no")
     form_first = right.groupBy("right_title").agg(F.min_by("sourceid", "record_no").alias("_fuzzy"))
     fuzzy = (
         fuzzy_title_match(residue, right, cutoff)
@@ -315,13 +344,21 @@ def resolve_conferences(titles: DataFrame, rankings: DataFrame, cutoff: float =
     titles ('fuzzy'), with no acronym guard; else 'none'.
     Output: conference_title, entry_id, match_method, score.
     """
-    titles = titles.select("conference_title").distinct()
-    listed = match_listed_acronym(titles, rankings).withColumnRenamed("entry_id", "_acr")
-    staged = titles.join(listed, "conference_title", "left").withColumn(
-        "_form", normalize_title(F.col("conference_title"))
+    checkpoint_dir(titles.sparkSession)
+    titles = (
+        titles.select("conference_title")
+        .distinct()
+        .withColumn("_form", normalize_title(F.col("conference_title")))
+        .checkpoint(eager=True)
     )
+    listed = match_listed_acronym(titles.select("conference_title"), rankings).withColumnRenamed("entry_id", "_acr")
+    staged = titles.join(listed, "conference_title", "left")
     residue = staged.filter(F.col("_acr").isNull()).select(F.col("_form").alias("left_title"))
-    right = rankings.select(normalize_title(F.col("title")).alias("right_title"), "entry_id", "record_no")
+    right = (
+        _ranking_forms(rankings, "entry_id")
+        .checkpoint(eager=True)
+        .select(F.col("_form").alias("right_title"), "entry_id", "record_no")
+    )
     form_first = right.groupBy("right_title").agg(F.min_by("entry_id", "record_no").alias("_fuzzy"))
     fuzzy = (
         fuzzy_title_match(residue, right, cutoff)
