@@ -85,3 +85,13 @@ def with_file_order(df: DataFrame, column: str = "record_no") -> DataFrame:
         .withColumn(column, (F.col("_start") + F.col("_row") + F.lit(1)).cast("long"))
         .drop("_file", "_row", "_start")
     )
+
+
+def cluster_by(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` range-partitioned on ``keys`` and sorted inside each partition.
+
+    Written to Parquet, every file and row group then covers a narrow key
+    range, so an equality filter on the first key skips the rest through the
+    min/max statistics.
+    """
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)

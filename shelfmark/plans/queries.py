@@ -351,6 +351,10 @@ class _OneAuthor:
 def author_profile(tables, author_id: int) -> DataFrame:
     """One author's profile over both venue types."""
     check_id(author_id, "author_id")
+    snapshot = getattr(tables, "snapshot", None)
+    stored = snapshot("author_profiles") if snapshot is not None else None
+    if stored is not None:
+        return stored.filter(F.col("author_id") == author_id)
     return agg.author_profiles(_OneAuthor(tables, author_id))
 
 

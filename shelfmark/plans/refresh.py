@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators import aggregates as agg
 from shelfmark.operators import quality
+from shelfmark.operators.keys import cluster_by
 from shelfmark.plans.warehouse import WAREHOUSE_TABLES, Warehouse, build_warehouse
 from shelfmark.sources.exchange import export_tables, load_warehouse
 from shelfmark.sources.raw import RawSources
@@ -28,6 +29,9 @@ SNAPSHOTS = {
     "conference_scatter_base": lambda t: agg.venue_scatter_base(t, "conference"),
 }
 
+#: Snapshots read by key for one entity, stored clustered on that key.
+SNAPSHOT_KEYS = {"author_profiles": "author_id"}
+
 
 def materialize_snapshots(wh: Warehouse) -> DataFrame:
     """Rebuild the six snapshots of ``wh`` from its current tables.
@@ -38,7 +42,10 @@ def materialize_snapshots(wh: Warehouse) -> DataFrame:
     for name, compute in SNAPSHOTS.items():
         plain = _Unsnapshotted(wh)
         path = wh.snapshot_path(name)
-        compute(plain).write.mode("overwrite").parquet(path)
+        result = compute(plain)
+        if name in SNAPSHOT_KEYS:
+            result = cluster_by(result, SNAPSHOT_KEYS[name])
+        result.write.mode("overwrite").parquet(path)
         row = wh.spark.read.parquet(path).agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
             F.lit(name).alias("snapshot_name"), "row_count"
         )

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators import ingest, matching, star
+from shelfmark.operators.keys import cluster_by
+from shelfmark.schemas import TABLE_CLUSTERING
 from shelfmark.session import apply_recommended_conf, work_dir
 from shelfmark.sources.raw import RawSources
 
@@ -246,8 +248,11 @@ def build_warehouse(
     j_facts = wh.write(star.build_journal_facts(j_stage, name_map), "fact_journal_articles")
     c_facts = wh.write(star.build_conference_facts(c_stage, aliases, conferences), "fact_conference_articles")
 
-    wh.write(star.build_author_bridge(j_stage, j_facts, spellings), "bridge_journal_article_authors")
-    wh.write(star.build_author_bridge(c_stage, c_facts, spellings), "bridge_conference_article_authors")
+    for stage, facts, name in (
+        (j_stage, j_facts, "bridge_journal_article_authors"),
+        (c_stage, c_facts, "bridge_conference_article_authors"),
+    ):
+        wh.write(cluster_by(star.build_author_bridge(stage, facts, spellings), *TABLE_CLUSTERING[name]), name)
 
     rejections = wh.write(ingest.rejection_log(j_stage, c_stage, aliases), "rejection_logs")
     return wh.write(matching.match_statistics(j_res, aliases, c_res, rejections), "match_statistics")

@@ -50,3 +50,12 @@ LOADED_REJECTION_SCHEMA = StructType(
     [StructField("rejection_id", L)] + list(WAREHOUSE_SCHEMAS["rejection_logs"].fields)
     + [StructField("ingested_at", TimestampType())]
 )
+
+
+#: Tables stored clustered on these keys (range-partitioned and sorted), so
+#: one-author lookups skip row groups by their min/max statistics.  The
+#: second key splits a prolific author's rows over several files.
+TABLE_CLUSTERING = {
+    "bridge_journal_article_authors": ("author_id", "article_id"),
+    "bridge_conference_article_authors": ("author_id", "article_id"),
+}

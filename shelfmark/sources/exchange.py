@@ -14,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators.keys import number_rows
-from shelfmark.schemas import WAREHOUSE_SCHEMAS
+from shelfmark.operators.keys import cluster_by, number_rows
+from shelfmark.schemas import TABLE_CLUSTERING, WAREHOUSE_SCHEMAS
 
 NULL_TOKEN = "\\N"
 
@@ -86,5 +86,7 @@ def load_warehouse(spark: SparkSession, export_dir: str, target, names: list[str
             df = number_rows(df, ["source_file", "record_no"], "rejection_id").select(
                 "rejection_id", *WAREHOUSE_SCHEMAS[name].fieldNames(), F.current_timestamp().alias("ingested_at")
             )
+        if name in TABLE_CLUSTERING:
+            df = cluster_by(df, *TABLE_CLUSTERING[name])
         loaded[name] = target.write(df, name)
     return _counts(loaded)
