@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.text import fold_key, fold_literal
 from shelfmark.operators import aggregates as agg
-from shelfmark.operators.paging import Paging, choose_order, directed, page_rows, sort_key
+from shelfmark.operators.paging import Paging, asc, choose_order, desc, fold_column, page_rows, top_rows
 from shelfmark.operators.timeseries import bucket_years, trim_partial_last_year
 
 QUARTILES = ("Q1", "Q2", "Q3", "Q4")
@@ -65,8 +65,8 @@ def equals_folded(column: str, text: str) -> F.Column:
     return fold_key(F.col(column)) == F.lit(fold_literal(text))
 
 
-def _text_asc(column: str) -> F.Column:
-    return directed(sort_key(column, True), False)
+def _text_asc(column: str):
+    return asc(column, text=True)
 
 
 # ---------------------------------------------------------------------------
@@ -111,7 +111,7 @@ def search_journals(
     if has_subject_area:
         df = df.filter(F.col("best_subject_area").isNotNull())
     sortable = {"title": True, "publisher": True, "best_quartile": True, "best_subject_area": True, "sjr_index": False}
-    order = choose_order(paging, sortable, [_text_asc("title")], [F.col("journal_id").asc()])
+    order = choose_order(paging, sortable, [_text_asc("title")], [asc("journal_id")])
     return page_rows(df, order, paging)
 
 
@@ -195,7 +195,7 @@ def _venue_articles_page(tables, venue_type, venue_id, start_year, end_year, pag
         .select("article_id", "title", "year", "pages", "url")
     )
     sortable = {"title": True, "year": False, "pages": True}
-    order = choose_order(paging, sortable, [F.col("year").desc_nulls_last()], [F.col("article_id").asc()])
+    order = choose_order(paging, sortable, [desc("year")], [asc("article_id")])
     return page_rows(df, order, paging)
 
 
@@ -294,7 +294,7 @@ def search_conferences(
     if has_for:
         df = df.filter(F.col("primary_for").isNotNull())
     sortable = {"title": True, "acronym": True, "rank_value": True, "primary_for": True}
-    order = choose_order(paging, sortable, [_text_asc("title")], [F.col("conference_id").asc()])
+    order = choose_order(paging, sortable, [_text_asc("title")], [asc("conference_id")])
     return page_rows(df, order, paging)
 
 
@@ -312,8 +312,8 @@ def search_authors(tables, name_query: str | None = None, min_articles: int = 1,
         df = df.filter(contains("author_name", name_query))
     df = df.select("author_id", "author_name", "total_articles", "earliest_year", "latest_year")
     sortable = {"author_id": False, "author_name": True, "total_articles": False, "earliest_year": False, "latest_year": False}
-    default = [F.col("total_articles").desc_nulls_last(), _text_asc("author_name")]
-    order = choose_order(paging, sortable, default, [F.col("author_id").asc()])
+    default = [desc("total_articles"), _text_asc("author_name")]
+    order = choose_order(paging, sortable, default, [asc("author_id")])
     return page_rows(df, order, paging)
 
 
@@ -378,14 +378,20 @@ def _articles_with_venue(tables, articles: DataFrame) -> DataFrame:
     ).unionByName(
         tables.venues("conference").select(F.lit("conference").alias("venue_type"), "venue_id", F.col("title").alias("venue_title"))
     )
+    # The sort key of venue_title is folded once per venue, not per article.
+    key = fold_column("venue_title")
+    venues = venues.withColumn(key, fold_key(F.col("venue_title")))
     joined = articles.join(venues, ["venue_type", "venue_id"], "left")
-    unmatched = F.when(F.col("venue_type") == "journal", F.lit(UNMATCHED_TITLES["journal"])).otherwise(
-        F.lit(UNMATCHED_TITLES["conference"])
+    is_journal = F.col("venue_type") == "journal"
+    unmatched = F.when(is_journal, F.lit(UNMATCHED_TITLES["journal"])).otherwise(F.lit(UNMATCHED_TITLES["conference"]))
+    unmatched_key = F.when(is_journal, F.lit(fold_literal(UNMATCHED_TITLES["journal"]))).otherwise(
+        F.lit(fold_literal(UNMATCHED_TITLES["conference"]))
     )
     return joined.select(
         *[c for c in articles.columns if c not in ("venue_id",)],
         F.when(F.col("venue_title").isNull(), F.lit(0)).otherwise(F.col("venue_id")).cast("long").alias("venue_id"),
         F.coalesce(F.col("venue_title"), unmatched).alias("venue_title"),
+        F.when(F.col("venue_title").isNull(), unmatched_key).otherwise(F.col(key)).alias(key),
     )
 
 
@@ -401,11 +407,11 @@ def author_articles_page(tables, author_id: int, start_year=None, end_year=None,
         .select("venue_type", "article_id", "title", "year", "venue_id")
     )
     df = _articles_with_venue(tables, articles).select(
-        F.col("article_id").cast("long"), "title", "year", "venue_type", "venue_id", "venue_title"
+        F.col("article_id").cast("long"), "title", "year", "venue_type", "venue_id", "venue_title", fold_column("venue_title")
     )
     sortable = {"title": True, "year": False, "venue_title": True, "venue_type": True}
-    default = [F.col("year").desc_nulls_last()]
-    order = choose_order(paging, sortable, default, [F.col("article_id").asc(), F.col("venue_type").asc()])
+    default = [desc("year")]
+    order = choose_order(paging, sortable, default, [asc("article_id"), asc("venue_type")])
     return page_rows(df, order, paging)
 
 
@@ -449,8 +455,8 @@ def year_journals(tables, year: int, paging: Paging = Paging()) -> DataFrame:
     )
     df = tables.table("lookup_journals").select(*JOURNAL_LIST_COLUMNS).join(counts, "journal_id")
     sortable = {"title": True, "publisher": True, "best_quartile": True, "sjr_index": False, "articles_in_year": False}
-    default = [F.col("articles_in_year").desc(), _text_asc("title")]
-    order = choose_order(paging, sortable, default, [F.col("journal_id").asc()])
+    default = [desc("articles_in_year"), _text_asc("title")]
+    order = choose_order(paging, sortable, default, [asc("journal_id")])
     return page_rows(df.select(*JOURNAL_LIST_COLUMNS, F.col("articles_in_year").cast("long")), order, paging)
 
 
@@ -464,8 +470,8 @@ def year_conferences(tables, year: int, paging: Paging = Paging()) -> DataFrame:
     )
     df = _conferences_with_field(tables).join(counts, "conference_id")
     sortable = {"title": True, "acronym": True, "rank_value": True, "articles_in_year": False}
-    default = [F.col("articles_in_year").desc(), _text_asc("title")]
-    order = choose_order(paging, sortable, default, [F.col("conference_id").asc()])
+    default = [desc("articles_in_year"), _text_asc("title")]
+    order = choose_order(paging, sortable, default, [asc("conference_id")])
     return page_rows(df.select(*CONFERENCE_LIST_COLUMNS, F.col("articles_in_year").cast("long")), order, paging)
 
 
@@ -491,10 +497,13 @@ def year_articles(
         articles = articles.join(mine, ["venue_type", "article_id"], "left_semi")
     df = _articles_with_venue(
         tables, articles.select("venue_type", "article_id", "title", "venue_id", "pages", "url")
-    ).select(F.col("article_id").cast("long"), "title", "venue_type", "venue_id", "venue_title", "pages", "url")
+    ).select(
+        F.col("article_id").cast("long"), "title", "venue_type", "venue_id", "venue_title", "pages", "url",
+        fold_column("venue_title"),
+    )
     sortable = {"title": True, "venue_title": True, "venue_type": True}
-    default = [F.col("venue_type").asc(), _text_asc("venue_title")]
-    order = choose_order(paging, sortable, default, [F.col("article_id").asc(), F.col("venue_type").asc()])
+    default = [asc("venue_type"), _text_asc("venue_title")]
+    order = choose_order(paging, sortable, default, [asc("article_id"), asc("venue_type")])
     return page_rows(df, order, paging)
 
 
@@ -700,7 +709,7 @@ def journal_metrics(
         df = df.filter(contains("publisher", publisher))
     if best_quartile is not None:
         df = df.filter(equals_folded("best_quartile", best_quartile))
-    return df.orderBy(_text_asc("title"), F.col("journal_id").asc()).limit(maximum_points)
+    return top_rows(df, [_text_asc("title"), asc("journal_id")], maximum_points)
 
 
 #: Display order of conference ranks; any other rank sorts first.
