@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.text import fold_key, fold_literal
 from shelfmark.operators import aggregates as agg
 from shelfmark.operators.paging import Paging, asc, choose_order, desc, fold_column, page_rows, top_rows
+from shelfmark.operators.selective import join_selected, semi_join_selected
 from shelfmark.operators.timeseries import bucket_years, trim_partial_last_year
 
 QUARTILES = ("Q1", "Q2", "Q3", "Q4")
@@ -146,7 +147,7 @@ class _OneVenue:
         return self._facts
 
     def bridge(self, venue_type):
-        return self._tables.bridge(venue_type).join(self._facts.select("article_id"), "article_id", "left_semi")
+        return semi_join_selected(self._tables.bridge(venue_type), self._facts.select("article_id"), "article_id")
 
 
 def journal_profile(tables, journal_id: int, start_year: int | None = None, end_year: int | None = None) -> DataFrame:
@@ -214,10 +215,9 @@ def _article_detail(tables, venue_type, venue_id, article_id) -> DataFrame:
     check_id(article_id, "article_id")
     fact = tables.facts(venue_type).filter((F.col("article_id") == article_id) & (F.col("venue_id") == venue_id))
     venue = tables.venues(venue_type).select("venue_id", F.col("title").alias("venue_title"))
+    listed = tables.bridge(venue_type).filter(F.col("article_id") == article_id).select("article_id", "author_id")
     authors = (
-        tables.bridge(venue_type)
-        .filter(F.col("article_id") == article_id)
-        .join(tables.table("lookup_authors"), "author_id")
+        join_selected(tables.table("lookup_authors"), listed, "author_id")
         .groupBy("article_id")
         .agg(
             F.array_sort(F.collect_list(F.struct("author_name", "author_id"))).alias("_sorted")
@@ -341,12 +341,13 @@ class _OneAuthor:
             return t.filter(F.col("author_id") == self._id)
         return t
 
-    def articles(self):
-        return self._tables.articles()
-
     def authorships(self):
         return self._tables.authorships().filter(F.col("author_id") == self._id)
 
+    def articles(self):
+        mine = self.authorships().select("venue_type", "article_id")
+        return semi_join_selected(self._tables.articles(), mine, ["venue_type", "article_id"])
+
 
 def author_profile(tables, author_id: int) -> DataFrame:
     """One author's profile over both venue types."""
@@ -400,12 +401,11 @@ def author_articles_page(tables, author_id: int, start_year=None, end_year=None,
     check_id(author_id, "author_id")
     check_range(start_year, end_year)
     mine = tables.authorships().filter(F.col("author_id") == author_id).select("venue_type", "article_id")
-    articles = (
-        tables.articles()
-        .filter(agg.in_year_range(F.col("year"), start_year, end_year))
-        .join(mine, ["venue_type", "article_id"], "left_semi")
-        .select("venue_type", "article_id", "title", "year", "venue_id")
-    )
+    articles = semi_join_selected(
+        tables.articles().filter(agg.in_year_range(F.col("year"), start_year, end_year)),
+        mine,
+        ["venue_type", "article_id"],
+    ).select("venue_type", "article_id", "title", "year", "venue_id")
     df = _articles_with_venue(tables, articles).select(
         F.col("article_id").cast("long"), "title", "year", "venue_type", "venue_id", "venue_title", fold_column("venue_title")
     )
@@ -494,7 +494,7 @@ def year_articles(
         articles = articles.filter((F.col("venue_type") == "journal") & (F.col("venue_id") == journal_id))
     if author_id is not None:
         mine = tables.authorships().filter(F.col("author_id") == author_id).select("venue_type", "article_id")
-        articles = articles.join(mine, ["venue_type", "article_id"], "left_semi")
+        articles = semi_join_selected(articles, mine, ["venue_type", "article_id"])
     df = _articles_with_venue(
         tables, articles.select("venue_type", "article_id", "title", "venue_id", "pages", "url")
     ).select(
@@ -618,7 +618,7 @@ class _ChosenVenues:
         return self._facts
 
     def bridge(self, venue_type):
-        return self._tables.bridge(venue_type).join(self._facts.select("article_id"), "article_id", "left_semi")
+        return semi_join_selected(self._tables.bridge(venue_type), self._facts.select("article_id"), "article_id")
 
 
 def venue_metrics(tables, venue_type: str, venue_ids) -> DataFrame:
