@@ -200,7 +200,7 @@ def _char_elements(side: DataFrame) -> DataFrame:
     return chars.withColumn("_k", F.row_number().over(occurrence)).select("_id", "_len", "_ch", "_k")
 
 
-def fuzzy_title_match(
+def scored_title_pairs(
     left: DataFrame,
     right: DataFrame,
     cutoff: float = 80,
@@ -208,13 +208,13 @@ def fuzzy_title_match(
     right_col: str = "right_title",
     order_col: str = "record_no",
 ) -> DataFrame:
-    """For each left title, the right title of highest token-set score.
+    """Every (left title, right title) pair of token-set score >= ``cutoff``.
 
-    ``left``: distinct titles in ``left_col``.  ``right``: titles in
-    ``right_col`` with their list position ``order_col`` (a title may repeat;
-    its first position counts).  A match needs score >= ``cutoff``
-    (inclusive); ties go to the earliest right row.  Left titles without a
-    match are absent.  Output: left_title, right_title, score.
+    ``left``: titles in ``left_col``.  ``right``: titles in ``right_col`` with
+    their list position ``order_col`` (a title may repeat; its first position
+    counts).  Only candidate pairs from the prefix filters are scored, and no
+    pair reaching the cutoff is missed.  Output: left_title, right_title,
+    right_order, score.
     """
     if not 0 < cutoff <= 100:
         raise ValueError("cutoff must be in (0, 100]")
@@ -266,17 +266,44 @@ def fuzzy_title_match(
         .withColumn("score", token_set_score_udf(F.col("_lform"), F.col("_rform")))
         .filter(F.col("score") >= F.lit(float(cutoff)))
     )
-    best = scored.groupBy("_lform").agg(
+    return scored.select(
+        F.col("_lform").alias("left_title"),
+        F.col("_rform").alias("right_title"),
+        F.col("_order").alias("right_order"),
+        "score",
+    )
+
+
+def best_by_score(pairs: DataFrame, key: str = "left_title") -> DataFrame:
+    """Per ``key``, the scored pair of highest score (ties: earliest
+    ``right_order``), as one aggregation with no per-key collection."""
+    best = pairs.groupBy(key).agg(
         F.max_by(
-            F.struct("_rform", "score"),
-            F.struct(F.col("score"), (-F.col("_order")).alias("_neg_order")),
+            F.struct(*[c for c in pairs.columns if c != key]),
+            F.struct(F.col("score"), (-F.col("right_order")).alias("_neg_order")),
         ).alias("b")
     )
-    return best.select(
-        F.col("_lform").alias("left_title"),
-        F.col("b._rform").alias("right_title"),
-        F.col("b.score").alias("score"),
-    )
+    return best.select(key, "b.*")
+
+
+def fuzzy_title_match(
+    left: DataFrame,
+    right: DataFrame,
+    cutoff: float = 80,
+    left_col: str = "left_title",
+    right_col: str = "right_title",
+    order_col: str = "record_no",
+) -> DataFrame:
+    """For each left title, the right title of highest token-set score.
+
+    ``left``: distinct titles in ``left_col``.  ``right``: titles in
+    ``right_col`` with their list position ``order_col`` (a title may repeat;
+    its first position counts).  A match needs score >= ``cutoff``
+    (inclusive); ties go to the earliest right row.  Left titles without a
+    match are absent.  Output: left_title, right_title, score.
+    """
+    pairs = scored_title_pairs(left, right, cutoff, left_col, right_col, order_col)
+    return best_by_score(pairs).select("left_title", "right_title", "score")
 
 
 # ---------------------------------------------------------------------------
@@ -378,6 +405,95 @@ def resolve_conferences(titles: DataFrame, rankings: DataFrame, cutoff: float =
     )
 
 
+#: How far below the cutoff a candidate still counts for review (score points).
+REVIEW_BAND = 10.0
+
+
+def match_review(
+    resolution: DataFrame,
+    rankings: DataFrame,
+    venue_type: str,
+    cutoff: float,
+    band: float = REVIEW_BAND,
+) -> DataFrame:
+    """Best and runner-up ranking candidates of every similarity-resolved venue.
+
+    ``resolution`` is the output of ``resolve_journals`` or
+    ``resolve_conferences``, ``rankings`` the typed ranking list it was
+    resolved against, with the cutoff used then.  Reviewed are the names the
+    similarity join decided: 'fuzzy' matches, and 'none' for names that
+    reached the join (for journals, not acronym-shaped).  Candidates are
+    ranking forms scoring at least ``cutoff - band``; the best is chosen as
+    the resolver chooses (score, then list order), so a 'fuzzy' row's best is
+    its match.
+
+    ``review_reason``: 'contested' when the runner-up also reaches the
+    cutoff, 'borderline' when a match scores under ``cutoff + band``,
+    'near_miss' when an unmatched name has a candidate within the band, NULL
+    otherwise.  Output: venue_type, venue_name, match_method, best_title,
+    best_score, runner_up_title, runner_up_score, score_gap, cutoff,
+    review_reason.
+    """
+    if venue_type == "journal":
+        name_col, key_col = "journal", "sourceid"
+        tried = (F.col("match_method") == "fuzzy") | (
+            (F.col("match_method") == "none") & ~is_acronym_shaped(F.col("journal"))
+        )
+    elif venue_type == "conference":
+        name_col, key_col = "conference_title", "entry_id"
+        tried = F.col("match_method").isin("fuzzy", "none")
+    else:
+        raise ValueError("venue_type must be 'journal' or 'conference'")
+    if not 0 <= band < cutoff <= 100:
+        raise ValueError("need 0 <= band < cutoff <= 100")
+
+    checkpoint_dir(resolution.sparkSession)
+    reviewed = (
+        resolution.filter(tried)
+        .select(
+            F.col(name_col).alias("venue_name"),
+            "match_method",
+            normalize_title(F.col(name_col)).alias("left_title"),
+        )
+        .checkpoint(eager=True)
+    )
+    forms = _ranking_forms(rankings, key_col).checkpoint(eager=True)
+    pairs = scored_title_pairs(
+        reviewed.select("left_title"),
+        forms.select(F.col("_form").alias("right_title"), "record_no"),
+        cutoff - band,
+    )
+    best = best_by_score(pairs)
+    runner_up = best_by_score(pairs.join(best.select("left_title", "right_title"), ["left_title", "right_title"], "left_anti"))
+    # A ranking form is shown by the title of its first ranking row.
+    shown = rankings.select(normalize_title(F.col("title")).alias("_form"), "title", "record_no").groupBy("_form").agg(
+        F.min_by("title", "record_no").alias("_title")
+    )
+    joined = (
+        reviewed.join(best.select("left_title", F.col("right_title").alias("_best"), F.col("score").alias("best_score")), "left_title", "left")
+        .join(runner_up.select("left_title", F.col("right_title").alias("_second"), F.col("score").alias("runner_up_score")), "left_title", "left")
+        .join(shown.select(F.col("_form").alias("_best"), F.col("_title").alias("best_title")), "_best", "left")
+        .join(shown.select(F.col("_form").alias("_second"), F.col("_title").alias("runner_up_title")), "_second", "left")
+    )
+    reason = (
+        F.when((F.col("match_method") == "fuzzy") & (F.col("runner_up_score") >= F.lit(float(cutoff))), F.lit("contested"))
+        .when((F.col("match_method") == "fuzzy") & (F.col("best_score") < F.lit(float(cutoff + band))), F.lit("borderline"))
+        .when((F.col("match_method") == "none") & F.col("best_score").isNotNull(), F.lit("near_miss"))
+    )
+    return joined.select(
+        F.lit(venue_type).alias("venue_type"),
+        "venue_name",
+        "match_method",
+        "best_title",
+        "best_score",
+        "runner_up_title",
+        "runner_up_score",
+        (F.col("best_score") - F.col("runner_up_score")).alias("score_gap"),
+        F.lit(float(cutoff)).alias("cutoff"),
+        reason.alias("review_reason"),
+    )
+
+
 def match_statistics(
     journal_resolution: DataFrame,
     conference_aliases: DataFrame,

@@ -193,6 +193,25 @@ def resolve_conferences(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse(spark, source_dir).table("conference_resolution")
 
 
+def venue_match_review(
+    spark: SparkSession,
+    source_dir: str,
+    journal_cutoff: float = 80,
+    conference_cutoff: float = 88,
+    band: float = matching.REVIEW_BAND,
+) -> DataFrame:
+    """Similarity-resolved journals and conferences with their best and
+    runner-up ranking candidates, flagged for manual review."""
+    wh = Warehouse.for_sources(spark, source_dir, journal_cutoff=journal_cutoff, conference_cutoff=conference_cutoff)
+    journals = matching.match_review(
+        wh.table("journal_resolution"), wh.table("journal_rankings_typed"), "journal", journal_cutoff, band
+    )
+    conferences = matching.match_review(
+        wh.table("conference_resolution"), wh.table("conference_rankings_typed"), "conference", conference_cutoff, band
+    )
+    return journals.unionByName(conferences)
+
+
 def match_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """The eleven match counters of the build."""
     return warehouse(spark, source_dir).table("match_statistics")

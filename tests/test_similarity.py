@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfmark.functions.similarity import lcs_length, token_set_score
-from shelfmark.operators.matching import fuzzy_title_match
+from shelfmark.operators.matching import best_by_score, fuzzy_title_match, scored_title_pairs
 
 
 def lcs_table(a, b):
@@ -98,3 +98,41 @@ def test_similarity_join_ties_go_to_earliest(spark):
     got = fuzzy_title_match(left, right, 80).collect()
     assert [(r["right_title"], r["score"]) for r in got] == [("data science", 100.0)]
     assert fuzzy_title_match(left.filter(F.lit(False)), right, 80).count() == 0
+
+
+def test_scored_pairs_are_every_pair_over_the_floor(spark):
+    rng = random.Random(11)
+    vocab = ["network", "networks", "system", "systems", "data", "journal", "of", "and", "theory",
+             "computer", "computing", "science", "letters", "review", "x", "xy"]
+
+    def title():
+        return " ".join(rng.choice(vocab) for _ in range(rng.randint(1, 4)))
+
+    left = sorted({title() for _ in range(40)})
+    right = [(i, title()) for i in range(50)]
+    first = {}
+    for order, rt in right:
+        first.setdefault(rt, order)
+    for floor in (60, 75):
+        got = scored_title_pairs(
+            spark.createDataFrame([(t,) for t in left], "left_title string"),
+            spark.createDataFrame([(t, o) for o, t in right], "right_title string, record_no long"),
+            floor,
+        )
+        actual = sorted((r["left_title"], r["right_title"], r["right_order"], round(r["score"], 6)) for r in got.collect())
+        expected = sorted(
+            (lt, rt, order, round(brute_score(lt, rt), 6))
+            for lt in left
+            for rt, order in first.items()
+            if brute_score(lt, rt) >= floor
+        )
+        assert actual == expected
+
+
+def test_best_and_runner_up_follow_score_then_order(spark):
+    pairs = spark.createDataFrame(
+        [("a", "x", 3, 90.0), ("a", "y", 1, 90.0), ("a", "z", 0, 85.0), ("b", "x", 3, 70.0)],
+        "left_title string, right_title string, right_order long, score double",
+    )
+    best = {r["left_title"]: (r["right_title"], r["score"]) for r in best_by_score(pairs).collect()}
+    assert best == {"a": ("y", 90.0), "b": ("x", 70.0)}
