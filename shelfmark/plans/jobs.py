@@ -281,6 +281,12 @@ def materialize_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.materialize_snapshots(warehouse(spark, source_dir))
 
 
+def snapshot_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each stored snapshot still equals its aggregate over the
+    current warehouse tables ('absent' when it was never materialised)."""
+    return refresh.snapshot_freshness(warehouse(spark, source_dir))
+
+
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """The full refresh; returns the table row counts afterwards."""
     src = RawSources(spark, source_dir)

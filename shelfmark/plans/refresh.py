@@ -16,6 +16,7 @@ from shelfmark.operators import aggregates as agg
 from shelfmark.operators import quality
 from shelfmark.operators.keys import cluster_by
 from shelfmark.plans.warehouse import WAREHOUSE_TABLES, Warehouse, build_warehouse
+from shelfmark.schemas import TABLE_CLUSTERING
 from shelfmark.sources.exchange import export_tables, load_warehouse
 from shelfmark.sources.raw import RawSources
 
@@ -53,6 +54,57 @@ def materialize_snapshots(wh: Warehouse) -> DataFrame:
     return counts
 
 
+def snapshot_freshness(wh: Warehouse) -> DataFrame:
+    """Whether each stored snapshot still equals its aggregate over the
+    current tables.
+
+    Per snapshot: snapshot_name, status ('fresh', 'stale' or 'absent'),
+    stored_rows, current_rows, stale_rows (stored rows the aggregate no longer
+    gives) and missing_rows (rows of the aggregate not stored).  Rows compare
+    as multisets with ``exceptAll``, a shuffle on all columns, so no side is
+    collected.  Doubles are compared rounded to nine places.
+    """
+    spark = wh.spark
+    parts = []
+    for name, compute in SNAPSHOTS.items():
+        current = _comparable(compute(_Unsnapshotted(wh)))
+        stored = wh.snapshot(name)
+        counts = current.agg(F.count(F.lit(1)).cast("long").alias("current_rows"))
+        if stored is None:
+            part = counts.select(
+                F.lit(name).alias("snapshot_name"),
+                F.lit("absent").alias("status"),
+                F.lit(None).cast("long").alias("stored_rows"),
+                "current_rows",
+                F.lit(None).cast("long").alias("stale_rows"),
+                F.lit(None).cast("long").alias("missing_rows"),
+            )
+        else:
+            stored = _comparable(stored.select(*current.columns))
+            stale = stored.exceptAll(current).agg(F.count(F.lit(1)).cast("long").alias("stale_rows"))
+            missing = current.exceptAll(stored).agg(F.count(F.lit(1)).cast("long").alias("missing_rows"))
+            kept = stored.agg(F.count(F.lit(1)).cast("long").alias("stored_rows"))
+            one = kept.crossJoin(counts).crossJoin(stale).crossJoin(missing)
+            part = one.select(
+                F.lit(name).alias("snapshot_name"),
+                F.when((F.col("stale_rows") == 0) & (F.col("missing_rows") == 0), F.lit("fresh"))
+                .otherwise(F.lit("stale"))
+                .alias("status"),
+                "stored_rows", "current_rows", "stale_rows", "missing_rows",
+            )
+        parts.append(part)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select(F.col("snapshot_name"), "status", "stored_rows", "current_rows", "stale_rows", "missing_rows")
+
+
+def _comparable(df: DataFrame) -> DataFrame:
+    return df.select(
+        *[F.round(F.col(f.name), 9).alias(f.name) if f.dataType.typeName() == "double" else F.col(f.name) for f in df.schema.fields]
+    )
+
+
 class _Unsnapshotted:
     """A table set that always computes (used while snapshots are rebuilt)."""
 
@@ -98,9 +150,8 @@ def refresh_warehouse(
     for venue_type in ("journal", "conference"):
         table = f"bridge_{venue_type}_article_authors"
         target = os.path.join(final_dir, table)
-        loaded.table(table).join(authors.select("author_id"), "author_id", "left_semi").select(
-            "article_id", "author_id"
-        ).write.mode("overwrite").parquet(target)
+        kept = loaded.table(table).join(authors.select("author_id"), "author_id", "left_semi")
+        cluster_by(kept.select("article_id", "author_id"), *TABLE_CLUSTERING[table]).write.mode("overwrite").parquet(target)
         final.locations[table] = target
     materialize_snapshots(final).collect()
     return final, quality.table_row_counts(final), quality.integrity_checks(final)
