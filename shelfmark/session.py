@@ -49,3 +49,23 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, *parts)
+
+
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, size, modification time) of every file at or below ``path``,
+    on any file system Hadoop can reach; empty when the path is absent.
+
+    Only file metadata is read, on the driver, as Spark itself does when it
+    plans a scan of the same folder.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    out = []
+    files = fs.listFiles(hadoop_path, True)
+    while files.hasNext():
+        status = files.next()
+        out.append((status.getPath().toString(), int(status.getLen()), int(status.getModificationTime())))
+    return sorted(out)

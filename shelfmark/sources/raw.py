@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shelfmark.operators.keys import with_file_order
+from shelfmark.session import list_files
 
 PUBLICATION_COLUMNS = ["id", "author", "{venue}", "title", "year", "pages", "url"]
 
@@ -136,18 +137,15 @@ class RawSources:
         return read_research_field_rows(self.spark, table_path(self.source_dir, "research_fields"))
 
     def fingerprint(self) -> str:
-        """Identity of the inputs (paths, sizes, modification times)."""
+        """Identity of the inputs: every file's path, size and modification
+        time, read through Hadoop so that any cluster file system works."""
         import hashlib
 
         h = hashlib.sha256()
         h.update(str(self.sample_rows).encode())
         for name in RAW_TABLES:
-            p = table_path(os.path.abspath(self.source_dir), name)
+            p = table_path(self.source_dir, name)
             h.update(p.encode())
-            for root, _dirs, files in os.walk(p) if os.path.isdir(p) else [(os.path.dirname(p), [], [os.path.basename(p)])]:
-                for f in sorted(files):
-                    full = os.path.join(root, f)
-                    if os.path.exists(full):
-                        st = os.stat(full)
-                        h.update(f"{f}:{st.st_size}:{st.st_mtime_ns}".encode())
+            for path, size, mtime in list_files(self.spark, p):
+                h.update(f"{path}:{size}:{mtime}".encode())
         return h.hexdigest()[:16]
