@@ -94,19 +94,26 @@ def integrity_checks(tables) -> DataFrame:
 
 
 def dimension_cardinalities(tables) -> DataFrame:
-    """Distinct subject areas, publishers, field codes and ranks."""
-    j = tables.table("lookup_journals").agg(
-        F.countDistinct("best_subject_area").alias("subject_areas"),
-        F.countDistinct("publisher").alias("publishers"),
-    )
-    c = tables.table("lookup_conferences").agg(
-        F.countDistinct("primary_for").alias("for_codes"),
-        F.countDistinct("rank_value").alias("ranks"),
-    )
-    names = ["subject_areas", "publishers", "for_codes", "ranks"]
-    return j.crossJoin(c).select(*[F.col(n).cast("long") for n in names]).unpivot(
-        [], names, "dimension", "distinct_values"
-    )
+    """Distinct subject areas, publishers, field codes and ranks.
+
+    Each count is its own distinct-then-count aggregate (non-NULL values), so
+    no plan multiplies dimension rows with ``Expand``.
+    """
+    measured = [
+        ("subject_areas", "lookup_journals", "best_subject_area"),
+        ("publishers", "lookup_journals", "publisher"),
+        ("for_codes", "lookup_conferences", "primary_for"),
+        ("ranks", "lookup_conferences", "rank_value"),
+    ]
+    rows = None
+    for name, table, column in measured:
+        one = (
+            tables.table(table).select(column).distinct()
+            .agg(F.count(column).cast("long").alias("distinct_values"))
+            .select(F.lit(name).alias("dimension"), "distinct_values")
+        )
+        rows = one if rows is None else rows.unionByName(one)
+    return rows
 
 
 # ---------------------------------------------------------------------------

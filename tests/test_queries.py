@@ -156,3 +156,15 @@ def test_charts(fixture_wh):
     assert len({(r["primary_for"], r["year"]) for r in grid}) == len(grid)
     options = rows(q.filter_options(fixture_wh).filter(F.col("facet") == "rank"), "position", "value")
     assert options == [(1, "A*"), (2, "A")]
+
+
+def test_dimension_cardinalities_count_distinct_non_null(spark):
+    # Repeated values, NULLs and case variants (text compares exactly).
+    journals = spark.createDataFrame(
+        [("Area A", "Pub"), ("Area A", "pub"), (None, "Pub"), ("Area B", None)],
+        "best_subject_area string, publisher string",
+    )
+    conferences = spark.createDataFrame([("46", "A"), ("46", None), (None, "B"), ("4605", "A")], "primary_for string, rank_value string")
+    tables = type("Tables", (), {"table": lambda self, n: {"lookup_journals": journals, "lookup_conferences": conferences}[n]})()
+    got = dict(rows(quality.dimension_cardinalities(tables)))
+    assert got == {"subject_areas": 2, "publishers": 2, "for_codes": 2, "ranks": 2}
