@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.text import ratio
+from shelfmark.functions.text import fold_key, ratio
 from shelfmark.operators.matching import JOURNAL_RANKING_TEXT, METRIC_COLUMNS
+from shelfmark.operators.paging import fold_column
 
 VENUE_TYPES = ("journal", "conference")
 
@@ -212,6 +213,21 @@ def author_profiles(tables) -> DataFrame:
     )
 
 
+#: Columns of an author profile.
+AUTHOR_PROFILE_COLUMNS = [
+    "author_id", "author_name", "total_articles", "earliest_year", "latest_year", "average_articles_per_year",
+]
+
+
+def author_profiles_for_search(tables) -> DataFrame:
+    """``author_profiles`` plus the fold key of the name.
+
+    Stored as the author snapshot, so that name search and name sort compare
+    a stored column instead of folding every author's name per request.
+    """
+    return author_profiles(tables).withColumn(fold_column("author_name"), fold_key(F.col("author_name")))
+
+
 def author_yearly_statistics(tables) -> DataFrame:
     """Per (author, non-NULL year): articles_count over both types."""
     return (

@@ -57,9 +57,14 @@ def check_range(start_year: int | None, end_year: int | None) -> None:
     check_year(end_year, "end_year")
 
 
-def contains(column: str, text: str) -> F.Column:
-    """Case- and accent-blind containment; ``%`` and ``_`` are wildcards."""
-    return fold_key(F.col(column)).like("%" + fold_literal(text) + "%")
+def contains(column: str, text: str, stored: bool = False) -> F.Column:
+    """Case- and accent-blind containment; ``%`` and ``_`` are wildcards.
+
+    ``stored``: the frame carries the column's fold key (``fold_column``),
+    so the match compares it directly.
+    """
+    folded = F.col(fold_column(column)) if stored else fold_key(F.col(column))
+    return folded.like("%" + fold_literal(text) + "%")
 
 
 def equals_folded(column: str, text: str) -> F.Column:
@@ -308,9 +313,10 @@ def search_authors(tables, name_query: str | None = None, min_articles: int = 1,
     if not isinstance(min_articles, int) or min_articles < 0:
         raise ValueError("min_articles must be >= 0")
     df = author_profiles_source(tables).filter(F.col("total_articles") >= min_articles)
+    stored_key = [fold_column("author_name")] if fold_column("author_name") in df.columns else []
     if name_query is not None:
-        df = df.filter(contains("author_name", name_query))
-    df = df.select("author_id", "author_name", "total_articles", "earliest_year", "latest_year")
+        df = df.filter(contains("author_name", name_query, stored=bool(stored_key)))
+    df = df.select("author_id", "author_name", "total_articles", "earliest_year", "latest_year", *stored_key)
     sortable = {"author_id": False, "author_name": True, "total_articles": False, "earliest_year": False, "latest_year": False}
     default = [desc("total_articles"), _text_asc("author_name")]
     order = choose_order(paging, sortable, default, [asc("author_id")])
@@ -318,8 +324,8 @@ def search_authors(tables, name_query: str | None = None, min_articles: int = 1,
 
 
 def author_profiles_source(tables) -> DataFrame:
-    """The author profiles: the stored snapshot when the table set has one,
-    else computed."""
+    """The author profiles: the stored snapshot when the table set has one
+    (it also carries the name's fold key), else computed."""
     snapshot = getattr(tables, "snapshot", None)
     if snapshot is not None:
         stored = snapshot("author_profiles")
@@ -355,7 +361,7 @@ def author_profile(tables, author_id: int) -> DataFrame:
     snapshot = getattr(tables, "snapshot", None)
     stored = snapshot("author_profiles") if snapshot is not None else None
     if stored is not None:
-        return stored.filter(F.col("author_id") == author_id)
+        return stored.filter(F.col("author_id") == author_id).select(*agg.AUTHOR_PROFILE_COLUMNS)
     return agg.author_profiles(_OneAuthor(tables, author_id))
 
 

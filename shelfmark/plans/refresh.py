@@ -23,7 +23,7 @@ from shelfmark.sources.raw import RawSources
 #: The stored aggregates and how to compute each from a table set.
 SNAPSHOTS = {
     "year_summary": agg.year_summary,
-    "author_profiles": agg.author_profiles,
+    "author_profiles": agg.author_profiles_for_search,
     "subject_area_yearly_summary": agg.subject_area_yearly_summary,
     "research_field_yearly_summary": agg.research_field_yearly_summary,
     "journal_scatter_base": lambda t: agg.venue_scatter_base(t, "journal"),

@@ -37,3 +37,18 @@ def test_absent_then_fresh_then_stale(spark, fixture_wh, tmp_path):
     assert stale["stored_rows"] == stale["current_rows"] - 1
     assert (stale["stale_rows"], stale["missing_rows"]) == (1, 2)
     assert _status(wh)["author_profiles"]["status"] == "fresh"
+
+
+def test_author_search_same_through_the_snapshot(spark, fixture_wh, tmp_path):
+    from shelfmark.operators.paging import Paging
+    from shelfmark.plans import queries as q
+
+    wh = Warehouse(spark, str(tmp_path / "wh"), locations={n: fixture_wh.path(n) for n in WAREHOUSE_TABLES})
+    refresh.materialize_snapshots(wh).collect()
+    computed = refresh._Unsnapshotted(wh)
+    for text in (None, "alice", "MULLER", "mü", "a_i", "%"):
+        for paging in (Paging(), Paging(1, 2, "author_name", "desc"), Paging(2, 1, "author_name")):
+            stored = [tuple(r) for r in q.search_authors(wh, text, min_articles=0, paging=paging).collect()]
+            fresh = [tuple(r) for r in q.search_authors(computed, text, min_articles=0, paging=paging).collect()]
+            assert stored == fresh, (text, paging)
+    assert q.author_profile(wh, 1).columns == q.author_profile(computed, 1).columns
