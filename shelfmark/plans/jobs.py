@@ -291,7 +291,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """The full refresh; returns the table row counts afterwards."""
     src = RawSources(spark, source_dir)
     root = work_dir(spark, "shelfmark", f"refresh-{src.fingerprint()}")
-    _final, counts, _checks = refresh.refresh_warehouse(spark, source_dir, root)
+    _final, counts, _integrity = refresh.refresh_warehouse(spark, source_dir, root)
     return counts
 
 
