@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.text import fold_key, ratio
 from shelfmark.operators.matching import JOURNAL_RANKING_TEXT, METRIC_COLUMNS
 from shelfmark.operators.paging import fold_column
+from shelfmark.operators.totals import append_totals
 
 VENUE_TYPES = ("journal", "conference")
 
@@ -310,7 +311,7 @@ def corpus_totals(tables) -> DataFrame:
     a = tables.table("lookup_authors").agg(F.count(F.lit(1)).alias("total_authors"))
     vj = tables.table("lookup_journals").agg(F.count(F.lit(1)).alias("total_journals"))
     vc = tables.table("lookup_conferences").agg(F.count(F.lit(1)).alias("total_conferences"))
-    row = j.crossJoin(c).crossJoin(a).crossJoin(vj).crossJoin(vc)
+    row = append_totals(j, c, a, vj, vc)
     both = F.col("_jmin").isNotNull() & F.col("_cmin").isNotNull()
     return row.select(
         F.col("total_journal_articles").cast("long"),

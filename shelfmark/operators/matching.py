@@ -34,6 +34,7 @@ from shelfmark.functions.text import (
     parse_whole,
     trim_ws,
 )
+from shelfmark.operators.totals import append_totals
 from shelfmark.session import checkpoint_dir
 
 JOURNAL_METRICS = [
@@ -516,7 +517,7 @@ def match_statistics(
         F.count_if(F.col("match_method") == "none").alias("conferences_unmatched"),
     )
     r = rejection_log.agg(F.count(F.lit(1)).alias("rejections"))
-    one_row = j.crossJoin(a).crossJoin(c).crossJoin(r)
+    one_row = append_totals(j, a, c, r)
     names = [
         "journals_total", "journals_exact", "journals_acronym", "journals_fuzzy",
         "journals_unmatched", "conferences_raw", "conferences_canonical",

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import fold_key
+from shelfmark.operators.totals import append_totals
 
 MAX_PAGE_SIZE = 200
 DEFAULT_PAGE_SIZE = 50
@@ -121,4 +122,4 @@ def page_rows(df: DataFrame, order: list[SortKey], paging: Paging) -> DataFrame:
     # The window spans one page (at most MAX_PAGE_SIZE rows).
     numbered = page.withColumn("position", F.row_number().over(Window.orderBy(*exprs)).cast("int"))
     total = df.agg(F.count(F.lit(1)).cast("long").alias("total_items"))
-    return numbered.crossJoin(total).select("position", *columns, "total_items")
+    return append_totals(numbered, total).select("position", *columns, "total_items")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.operators.totals import append_totals
+
 GRANULARITY_WIDTH = {"year": 1, "five_year": 5, "decade": 10}
 MAX_YEARS = 201
 
@@ -136,4 +138,4 @@ def heatmap_grid(df: DataFrame, row: str, value: str, year: str = "year") -> Dat
     cells = series.join(df.select(row, year, F.col(value).alias("_v")), [row, year], "left")
     grid = cells.select(row, F.col(year).cast("int"), F.coalesce("_v", F.lit(0)).cast("long").alias("value"))
     peak = grid.agg(F.max("value").alias("max_value"))
-    return grid.crossJoin(peak)
+    return append_totals(grid, peak)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators import aggregates as agg
 from shelfmark.operators.paging import Paging
 from shelfmark.operators.timeseries import heatmap_grid, top_series
+from shelfmark.operators.totals import append_totals
 from shelfmark.plans import queries as q
 
 
@@ -23,7 +24,7 @@ def latest_complete_year(tables) -> DataFrame:
     latest year (may be NULL)."""
     last = q.year_series(tables).agg(F.max("year").alias("_series"))
     corpus = agg.corpus_totals(tables).select(F.col("latest_year").alias("_corpus"))
-    return last.crossJoin(corpus).select(F.coalesce("_series", "_corpus").cast("int").alias("year"))
+    return append_totals(last, corpus).select(F.coalesce("_series", "_corpus").cast("int").alias("year"))
 
 
 def latest_complete_year_value(tables) -> int | None:
@@ -59,7 +60,7 @@ def publisher_quartile_pivot(tables, n: int = 10) -> DataFrame:
     # At most n rows from here on.
     numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
     shown = numbered.agg(F.sum("total").cast("long").alias("shown_total"))
-    return numbered.crossJoin(shown).select(
+    return append_totals(numbered, shown).select(
         "publisher", "position", "q1", "q2", "q3", "q4", "total", "shown_total"
     )
 
@@ -152,7 +153,7 @@ def scatter_points(
     ranges = points.agg(
         F.min("x").alias("x_min"), F.max("x").alias("x_max"), F.min("y").alias("y_min"), F.max("y").alias("y_max")
     )
-    out = points.crossJoin(ranges)
+    out = append_totals(points, ranges)
     if x_scale == "log":
         out = out.filter(F.col("x") > 0)
     if y_scale == "log":
@@ -180,7 +181,7 @@ def year_leaderboard(tables, order_by: str = "year", order_dir: str = "desc") ->
     # One row per year (at most 201 rows).
     position = F.row_number().over(Window.orderBy(key, F.col("year").desc())).cast("int")
     totals = series.agg(F.count(F.lit(1)).cast("long").alias("years"), F.sum("total_articles").cast("long").alias("articles_total"))
-    return series.select(position.alias("position"), *LEADERBOARD_COLUMNS).crossJoin(totals)
+    return append_totals(series.select(position.alias("position"), *LEADERBOARD_COLUMNS), totals)
 
 
 def dashboard_latest_articles(tables) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators import aggregates as agg
 from shelfmark.operators import quality
 from shelfmark.operators.keys import cluster_by
+from shelfmark.operators.totals import append_totals
 from shelfmark.plans.warehouse import WAREHOUSE_TABLES, Warehouse, build_warehouse
 from shelfmark.schemas import TABLE_CLUSTERING
 from shelfmark.sources.exchange import export_tables, load_warehouse
@@ -84,7 +85,7 @@ def snapshot_freshness(wh: Warehouse) -> DataFrame:
             stale = stored.exceptAll(current).agg(F.count(F.lit(1)).cast("long").alias("stale_rows"))
             missing = current.exceptAll(stored).agg(F.count(F.lit(1)).cast("long").alias("missing_rows"))
             kept = stored.agg(F.count(F.lit(1)).cast("long").alias("stored_rows"))
-            one = kept.crossJoin(counts).crossJoin(stale).crossJoin(missing)
+            one = append_totals(kept, counts, stale, missing)
             part = one.select(
                 F.lit(name).alias("snapshot_name"),
                 F.when((F.col("stale_rows") == 0) & (F.col("missing_rows") == 0), F.lit("fresh"))
