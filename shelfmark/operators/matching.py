@@ -213,9 +213,10 @@ def scored_title_pairs(
 
     ``left``: titles in ``left_col``.  ``right``: titles in ``right_col`` with
     their list position ``order_col`` (a title may repeat; its first position
-    counts).  Only candidate pairs from the prefix filters are scored, and no
-    pair reaching the cutoff is missed.  Output: left_title, right_title,
-    right_order, score.
+    counts).  Candidate pairs come from the prefix filters and are checked in
+    the JVM (shared-token terms exactly, the character term by multiset
+    overlap) before the Python scorer sees them; no pair reaching the cutoff
+    is missed.  Output: left_title, right_title, right_order, score.
     """
     if not 0 < cutoff <= 100:
         raise ValueError("cutoff must be in (0, 100]")
@@ -261,11 +262,37 @@ def scored_title_pairs(
     by_chars = l_ch.join(r_ch, ["_ch", "_k"]).select("_lid", "_rid")
 
     pairs = by_left.unionByName(by_right).unionByName(by_chars).distinct()
+
+    # Verification in the JVM before the Python scorer: a pair can reach the
+    # cutoff only through one of the three terms, and each has a test on
+    # stored arrays.  sim(I, X) and sim(I, Y) are decided exactly (LCS(I, X)
+    # is len(I), as I starts X), and sim(X, Y) is bounded by the overlap of
+    # the two character multisets, which caps the LCS.
+    multiset = elements.groupBy("_id").agg(
+        F.collect_list(F.concat("_ch", F.lit("#"), F.col("_k").cast("string"))).alias("_chars")
+    )
+    left_attrs = lf.join(multiset, "_id").select(
+        F.col("_id").alias("_lid"), "_lform", F.col("_len").alias("_ll"),
+        F.col("_toks").alias("_ltoks"), F.col("_chars").alias("_lchars"),
+    )
+    right_attrs = rf.join(multiset, "_id").select(
+        F.col("_id").alias("_rid"), "_rform", "_order", F.col("_len").alias("_rl"),
+        F.col("_toks").alias("_rtoks"), F.col("_chars").alias("_rchars"),
+    )
+    c = F.lit(float(cutoff))
+    shared = F.array_intersect("_ltoks", "_rtoks")
+    some_shared = F.size(shared) > 0
+    contained = some_shared & ((F.size(shared) == F.size("_ltoks")) | (F.size(shared) == F.size("_rtoks")))
+    by_shared = some_shared & (
+        F.length(F.array_join(shared, " ")) * (F.lit(200.0) - c) >= c * F.least("_ll", "_rl") - F.lit(1e-9)
+    )
+    by_overlap = F.size(F.array_intersect("_lchars", "_rchars")) * F.lit(200.0) >= c * (F.col("_ll") + F.col("_rl")) - F.lit(1e-9)
     scored = (
-        pairs.join(lf.select(F.col("_id").alias("_lid"), "_lform", F.col("_len").alias("_ll")), "_lid")
-        .join(rf.select(F.col("_id").alias("_rid"), "_rform", "_order", F.col("_len").alias("_rl")), "_rid")
+        pairs.join(left_attrs, "_lid")
+        .join(right_attrs, "_rid")
+        .filter(contained | by_shared | by_overlap)
         .withColumn("score", token_set_score_udf(F.col("_lform"), F.col("_rform")))
-        .filter(F.col("score") >= F.lit(float(cutoff)))
+        .filter(F.col("score") >= c)
     )
     return scored.select(
         F.col("_lform").alias("left_title"),
