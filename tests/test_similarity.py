@@ -136,3 +136,32 @@ def test_best_and_runner_up_follow_score_then_order(spark):
     )
     best = {r["left_title"]: (r["right_title"], r["score"]) for r in best_by_score(pairs).collect()}
     assert best == {"a": ("y", 90.0), "b": ("x", 70.0)}
+
+
+def test_scored_pairs_lossless_over_a_tiny_alphabet(spark):
+    # Random words over four letters: character multisets overlap heavily,
+    # so the character-overlap check is at its least selective.
+    rng = random.Random(3)
+
+    def word():
+        return "".join(rng.choice("abcd") for _ in range(rng.randint(1, 5)))
+
+    def title():
+        return " ".join(word() for _ in range(rng.randint(1, 4)))
+
+    left = sorted({title() for _ in range(50)})
+    right = [(i, title()) for i in range(50)]
+    first = {}
+    for order, rt in right:
+        first.setdefault(rt, order)
+    for floor in (70, 80, 88):
+        got = scored_title_pairs(
+            spark.createDataFrame([(t,) for t in left], "left_title string"),
+            spark.createDataFrame([(t, o) for o, t in right], "right_title string, record_no long"),
+            floor,
+        )
+        actual = sorted((r["left_title"], r["right_title"], round(r["score"], 6)) for r in got.collect())
+        expected = sorted(
+            (lt, rt, round(brute_score(lt, rt), 6)) for lt in left for rt in first if brute_score(lt, rt) >= floor
+        )
+        assert actual == expected, floor
