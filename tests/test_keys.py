@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from shelfmark.operators.keys import number_rows, with_file_order
+from shelfmark.operators.keys import cluster_by, number_rows, with_file_order
 
 
 def test_number_rows_is_dense_and_ordered(spark):
@@ -28,3 +28,33 @@ def test_file_order_spans_files(spark, scratch):
     got = sorted((r["record_no"], r["v"]) for r in df.collect())
     expected = [(i + 1, f"a{i}") for i in range(300)] + [(301 + i, f"b{i}") for i in range(200)]
     assert got == expected
+
+
+def test_cluster_by_gives_disjoint_sorted_ranges(spark):
+    # A hot key (a third of the rows) next to many small ones.
+    rows_in = [(7, i) for i in range(300)] + [(k, i) for k in range(600) for i in range(1)]
+    df = spark.createDataFrame(rows_in, "author_id long, article_id long").repartition(5)
+    # These few rows would be coalesced into one partition; real bridges are
+    # far larger than the coalescing target.
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        _check_clustered(cluster_by(df, "author_id", "article_id").withColumn("_p", F.spark_partition_id()), len(rows_in))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+
+
+def _check_clustered(clustered, total):
+    parts = clustered.groupBy("_p").agg(
+        F.min(F.struct("author_id", "article_id")).alias("lo"), F.max(F.struct("author_id", "article_id")).alias("hi"),
+        F.count(F.lit(1)).alias("n"),
+    ).orderBy("lo").collect()
+    assert sum(p["n"] for p in parts) == total
+    for a, b in zip(parts, parts[1:]):
+        assert tuple(a["hi"]) < tuple(b["lo"])
+    # The hot key spreads over more than one partition.
+    hot = clustered.filter(F.col("author_id") == 7).select("_p").distinct().count()
+    assert hot > 1
+    # Rows are sorted inside each partition.
+    local = clustered.rdd.mapPartitions(lambda it: [[(r["author_id"], r["article_id"]) for r in it]]).collect()
+    assert all(chunk == sorted(chunk) for chunk in local)
