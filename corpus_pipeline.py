@@ -1,9 +1,9 @@
 """The corpus pipeline: from raw documents to a training mix.
 
 Each stage takes (spark, docs, source_dir) and returns a DataFrame that is
-written as Parquet and read again as the next stage's ``docs``.  All but the
-last return the columns of ``docs``, whatever they are; the last adds what the
-mix takes from each document.
+written as Parquet and read again as the next stage's ``docs``.  Every stage
+returns the columns of ``docs``, whatever they are; columns that the operators
+don't need are passed on.
 """
 
 from __future__ import annotations
@@ -11,12 +11,27 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfmark.llm import decontamination, exact_dedup, mixing, near_duplicates
+from shelfmark.llm import decontamination, exact_dedup, language, mixing, near_duplicates
 from shelfmark.llm.tables import semi_join, written
 
 
+#: Documents whose best language is less likely than this are in none.
+LEAST_LANGUAGE_SCORE = 0.3
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Drop documents without letters or in no language that the labelled documents show.
+
+    Without any labelled document nothing can be judged, and all stay.
+    """
+    model = language.train(docs.filter(~language.held_out()))
+    if not model.languages:
+        return docs
+    rejected = language.identify(docs, model).filter(f"lang_pred = '{language.UNDETERMINED}' OR score < {LEAST_LANGUAGE_SCORE}")
+    return semi_join(docs, written(rejected.select("doc_id"), "no-language"), "doc_id", "left_anti")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each text."""
     dropped = exact_dedup.exact_copies(spark, docs).filter("not kept").select("doc_id")
@@ -36,10 +51,17 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
     return semi_join(docs, written(leaks, "leaks"), "doc_id", "left_anti")
 
 
+def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Repeat or sample the documents so that each source gets its share of words."""
+    return mixing.repeat_documents(docs, written(mixing.mix(docs), "source-mix"))
+
+
 STAGES = [
+    ("language identification", keep_known_languages),
     ("exact dedup", drop_exact_copies),
     ("near duplicates", drop_near_duplicates),
     ("benchmark decontamination", drop_leaks),
+    ("source mix", mix_sources),
 ]
 
 
