@@ -8,8 +8,8 @@ shingle are expanded to their members, and each pair is verified on whole sets.
 
 Only components are asked for, so not every pair needs a look: the documents
 that share a shingle are first compared with one of them, and later only with
-documents of other components.  A large group of near copies then costs about
-one comparison per copy and shingle, and no link between components is lost.
+documents of other components.  A large group of near copies then costs a few
+comparisons per copy, and no link between components is lost.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ from shelfmark.llm.tables import semi_join, written
 FREQUENT = 65_536
 #: Bits of the parity sketch that rules pairs out before their sets are fetched.
 SKETCH_BITS = 512
-#: Rounds in which each shingle's documents are compared with one of them before all others are.
-STAR_ROUNDS = 2
+#: Rounds in which each document is compared with one that shares a shingle, before all others are.
+STAR_ROUNDS = 3
 
 
 def _repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,11 +167,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         lists = placed.groupBy("token").agg(
             F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("h"), F.col("node").alias("a"), F.col("component").alias("of"))).alias("one")
         )
-        open_lists = written(lists.filter("low < high").select("token", "one.a", "one.of"), "open-lists")
+        open_lists = written(lists.filter("low < high").select("token", "one.h", "one.a", "one.of"), "open-lists")
         if open_lists.isEmpty():
             break
         if turn < STAR_ROUNDS:
-            pairs = placed.join(open_lists, "token").filter("component != of").select("a", F.col("node").alias("b"))
+            # Of the nodes that stand for its shingles, a node is compared with one.
+            offered = placed.join(open_lists, "token").filter("component != of")
+            pairs = offered.groupBy("node").agg(F.min(F.struct("h", "a")).alias("one")).select("one.a", F.col("node").alias("b"))
         else:
             rest = written(placed.join(open_lists.select("token"), "token"), "open-hits")
             mate = rest.select("token", F.col("node").alias("b"), F.col("component").alias("other"))
