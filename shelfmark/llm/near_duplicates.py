@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.components import connected_components
 from shelfmark.llm.shingles import shingle_sets
-from shelfmark.llm.tables import semi_join, written
+from shelfmark.llm.tables import BROADCAST_ROWS, semi_join, written
 
 #: This many of the most frequent shingles go last in the order.  Any order is exact; this one keeps
 #: passages that many documents share out of the prefixes.
@@ -33,7 +33,7 @@ FREQUENT = 65_536
 #: Bits of the parity sketch that rules pairs out before their sets are fetched.
 SKETCH_BITS = 512
 #: Rounds in which each document is compared with one that shares a shingle, before all others are.
-STAR_ROUNDS = 3
+STAR_ROUNDS = 1
 
 
 def _repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,8 +113,11 @@ def _linked(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int
     possible = both(pairs, sketches, "n", "sketch").filter(
         (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (apart * (100 + percent) <= (100 - percent) * (n + m))
     )
+    possible = written(possible.select("a", "b", "n_a", "n_b"), "possible-pairs")
+    if possible.count() <= BROADCAST_ROWS:  # then the sets of one side needn't move
+        possible = F.broadcast(possible)
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    checked = both(possible.select("a", "b", "n_a", "n_b"), sets, "shingles").withColumn("common", common)
+    checked = both(possible, sets, "shingles").withColumn("common", common)
     return checked.filter(100 * F.col("common") >= percent * (n + m - F.col("common"))).select("a", "b")
 
 
@@ -144,16 +147,18 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     # Equal sets are one node, named by its smallest doc_id; equal prefixes and sizes are one group.
     filled = profiles.filter("n_shingles > 0")
-    nodes = written(filled.groupBy("set_key", "group_key").agg(F.min("doc_id").alias("node")), "shingle-nodes")
+    nodes = written(filled.groupBy("set_key", "group_key", "n_shingles").agg(F.min("doc_id").alias("node")), "shingle-nodes")
     groups = written(nodes.groupBy("group_key").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("members")), "shingle-groups")
     others = filled.select("doc_id", "group_key").join(groups, "group_key").filter("doc_id != leader").select("doc_id")
     leaders = semi_join(filled, written(others, "shingle-followers"), "doc_id", "left_anti")
-    postings = leaders.select(F.explode("prefix").alias("token"), F.col("doc_id").alias("leader"))
+    postings = leaders.select(
+        F.posexplode("prefix").alias("at", "token"), F.col("doc_id").alias("leader"), F.col("n_shingles").cast("int").alias("n")
+    )
     shared = written(postings.groupBy("token").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("token"), "shared-shingles")
-    grouped = nodes.join(groups, "group_key").select("leader", "node", "members")
+    grouped = nodes.join(groups, "group_key").select("leader", "node", "members", "n_shingles")
     hits = written(
-        postings.join(shared, "token").join(grouped, "leader").select("token", "node")
-        .union(grouped.filter("members > 1").select(F.xxhash64(F.lit("group"), "leader"), "node")),
+        postings.join(shared, "token").join(grouped, "leader").select("token", "node", "at", "n")
+        .union(grouped.filter("members > 1").select(F.xxhash64(F.lit("group"), "leader"), "node", F.lit(0), F.col("n_shingles").cast("int"))),
         "shingle-hits",
     )
 
@@ -162,22 +167,25 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     sets = written(semi_join(docs.select("doc_id", "text"), wanted, "doc_id").mapInArrow(_sets, "node long, shingles array<long>"), "shingle-sets")
 
     labels = wanted.withColumn("component", F.col("node"))
+    # The first shingle that two linked documents share leaves both enough shingles after it.
+    enough = (100 + percent) * F.least(F.col("n") - F.col("at"), F.col("n_other") - F.col("at_other")) >= percent * (F.col("n") + F.col("n_other"))
     for turn in range(STAR_ROUNDS + 1):
         placed = hits.join(labels, "node")
-        lists = placed.groupBy("token").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("h"), F.col("node").alias("a"), F.col("component").alias("of"))).alias("one")
-        )
-        open_lists = written(lists.filter("low < high").select("token", "one.h", "one.a", "one.of"), "open-lists")
+        # First the documents with the fewest rare shingles stand for the others: they are closest to what all copy.
+        stands = F.struct((F.col("at") if turn == 0 else F.lit(0)).alias("rare"), F.xxhash64("node", F.lit(turn)).alias("draw"), F.col("node").alias("a"), F.col("component").alias("of"), F.col("at").alias("at_other"), F.col("n").alias("n_other"))
+        lists = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(stands).alias("one"))
+        open_lists = written(lists.filter("low < high").select("token", "one"), "open-lists")
         if open_lists.isEmpty():
             break
         if turn < STAR_ROUNDS:
             # Of the nodes that stand for its shingles, a node is compared with one.
-            offered = placed.join(open_lists, "token").filter("component != of")
-            pairs = offered.groupBy("node").agg(F.min(F.struct("h", "a")).alias("one")).select("one.a", F.col("node").alias("b"))
+            offered = placed.join(open_lists.select("token", "one.*"), "token").filter((F.col("component") != F.col("of")) & enough)
+            pairs = offered.groupBy("node").agg(F.min(F.struct("rare", "draw", "a")).alias("one")).select("one.a", F.col("node").alias("b"))
         else:
             rest = written(placed.join(open_lists.select("token"), "token"), "open-hits")
-            mate = rest.select("token", F.col("node").alias("b"), F.col("component").alias("other"))
-            pairs = rest.withColumnRenamed("node", "a").join(mate, "token").filter("component < other").select("a", "b")
+            mate = rest.select("token", F.col("node").alias("b"), F.col("component").alias("other"), F.col("at").alias("at_other"), F.col("n").alias("n_other"))
+            joined = (rest["token"] == mate["token"]) & (F.col("component") < F.col("other")) & enough
+            pairs = rest.join(mate, joined).select(F.col("node").alias("a"), "b")
         links = _linked(written(pairs.distinct(), "candidate-pairs"), sketches, sets, percent)
         ends = labels.select(F.col("node").alias("a"), F.col("component").alias("ca")), labels.select(F.col("node").alias("b"), F.col("component").alias("cb"))
         joined = connected_components(links.join(ends[0], "a").join(ends[1], "b").select(F.col("ca").alias("a"), F.col("cb").alias("b")))
