@@ -99,7 +99,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(0), sets], ["node", "shingles"])
 
 
-def _linked(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose whole sets reach the similarity."""
 
     def both(df: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
@@ -114,6 +114,8 @@ def _linked(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int
         (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (apart * (100 + percent) <= (100 - percent) * (n + m))
     )
     possible = written(possible.select("a", "b", "n_a", "n_b"), "possible-pairs")
+    ids = written(possible.select("a").union(possible.select("b")).distinct(), "possible-duplicates")
+    sets = written(semi_join(docs.select("doc_id", "text"), ids, "doc_id").mapInArrow(_sets, "node long, shingles array<long>"), "shingle-sets")
     if possible.count() <= BROADCAST_ROWS:  # then the sets of one side needn't move
         possible = F.broadcast(possible)
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
@@ -164,7 +166,6 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     wanted = written(hits.select("node").distinct(), "linked-candidates")
     sketches = written(semi_join(filled, wanted, "doc_id").select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "sketch"), "sketches")
-    sets = written(semi_join(docs.select("doc_id", "text"), wanted, "doc_id").mapInArrow(_sets, "node long, shingles array<long>"), "shingle-sets")
 
     labels = wanted.withColumn("component", F.col("node"))
     # The first shingle that two linked documents share leaves both enough shingles after it.
@@ -186,7 +187,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
             mate = rest.select("token", F.col("node").alias("b"), F.col("component").alias("other"), F.col("at").alias("at_other"), F.col("n").alias("n_other"))
             joined = (rest["token"] == mate["token"]) & (F.col("component") < F.col("other")) & enough
             pairs = rest.join(mate, joined).select(F.col("node").alias("a"), "b")
-        links = _linked(written(pairs.distinct(), "candidate-pairs"), sketches, sets, percent)
+        links = _linked(written(pairs.distinct(), "candidate-pairs"), sketches, docs, percent)
         ends = labels.select(F.col("node").alias("a"), F.col("component").alias("ca")), labels.select(F.col("node").alias("b"), F.col("component").alias("cb"))
         joined = connected_components(links.join(ends[0], "a").join(ends[1], "b").select(F.col("ca").alias("a"), F.col("cb").alias("b")))
         merged = labels.join(joined.select(F.col("node").alias("component"), F.col("component").alias("into")), "component", "left")
