@@ -31,7 +31,7 @@ from shelfmark.llm.tables import BROADCAST_ROWS, semi_join, written
 #: passages that many documents share out of the prefixes.
 FREQUENT = 65_536
 #: Bits of the parity sketch that rules pairs out before their sets are fetched.
-SKETCH_BITS = 512
+SKETCH_BITS = 2048
 #: Rounds in which each document is compared with one that shares a shingle, before all others are.
 STAR_ROUNDS = 1
 
