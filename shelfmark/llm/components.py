@@ -20,7 +20,7 @@ def _to_smallest(edges: DataFrame, keep_centre: bool) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``edges`` (a, b); the component is its smallest node.
+    """(node, component) for every node of ``edges`` (a, b) with a neighbour; the component is its smallest node.
 
     Alternates two steps that hang every node's larger, then its smaller
     neighbours on the smallest one, until only stars are left.  The number of
