@@ -143,7 +143,7 @@ def scatter_points(
             raise ValueError("scale must be 'linear' or 'log'")
     if color_by not in ("best_quartile", "best_subject_area", "publisher"):
         raise ValueError("color_by must be best_quartile, best_subject_area or publisher")
-    base = q.journal_metrics(tables)
+    base = tables.table("lookup_journals").select(*q.JOURNAL_METRIC_COLUMNS)
     xv = F.col(x).cast("double")
     yv = F.col(y).cast("double")
     points = base.filter(_finite(xv) & _finite(yv)).select(

@@ -64,7 +64,7 @@ def contains(column: str, text: str, stored: bool = False) -> F.Column:
     so the match compares it directly.
     """
     folded = F.col(fold_column(column)) if stored else fold_key(F.col(column))
-    return folded.like("%" + fold_literal(text) + "%")
+    return folded.like("%" + fold_literal(text).replace("\\", "\\\\") + "%")
 
 
 def equals_folded(column: str, text: str) -> F.Column:
