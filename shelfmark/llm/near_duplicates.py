@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.components import connected_components
@@ -30,8 +30,8 @@ from shelfmark.llm.tables import BROADCAST_ROWS, semi_join, written
 #: This many of the most frequent shingles go last in the order.  Any order is exact; this one keeps
 #: passages that many documents share out of the prefixes.
 FREQUENT = 65_536
-#: Bits of the parity sketch that rules pairs out before their sets are fetched.
-SKETCH_BITS = 2048
+#: Least bits per shingle of the parity sketch that rules pairs out before their sets are fetched.
+SKETCH_BITS = 2
 #: Rounds in which each document is compared with one that shares a shingle, before all others are.
 STAR_ROUNDS = 1
 
@@ -66,6 +66,13 @@ def _digest(*arrays: np.ndarray) -> bytes:
     return digest.digest()
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parities of the shingles' counts over a power of two of bits, as 64-bit numbers."""
+    bits = 1 << max(6, (SKETCH_BITS * len(shingles) - 1).bit_length())
+    odd = np.bincount(((shingles >> np.uint64(20)) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _profiles(batches: Iterator[pa.RecordBatch], frequent, percent: int) -> Iterator[pa.RecordBatch]:
     """Size, prefix, keys of set and group, and parity sketch of every document."""
     hashes, ranks = frequent.value
@@ -81,8 +88,7 @@ def _profiles(batches: Iterator[pa.RecordBatch], frequent, percent: int) -> Iter
                     rank = np.where(hashes[at] == shingles, ranks[at], 0)
                 length = n - -(-percent * n // 100) + 1 if n else 0
                 prefix = shingles[np.argsort(rank, kind="stable")[:length]]
-                odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
-                rows.append((n, _digest(shingles), _digest(prefix, np.array([n])), prefix.view(np.int64), np.packbits(odd.astype(bool)).view(np.int64)))
+                rows.append((n, _digest(shingles), _digest(prefix, np.array([n])), prefix.view(np.int64), _sketch(shingles)))
             size, set_key, group_key, prefix, sketch = zip(*rows) if rows else ([],) * 5
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -99,6 +105,12 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(0), sets], ["node", "shingles"])
 
 
+def _halved(sketch: Column) -> Column:
+    """The sketch of the same set over half as many bits."""
+    half = (F.size(sketch) / 2).cast("int")
+    return F.zip_with(F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+
+
 def _linked(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose whole sets reach the similarity."""
 
@@ -108,11 +120,13 @@ def _linked(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: int
         return df
 
     n, m = F.col("n_a"), F.col("n_b")
-    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    # Sets that reach the similarity differ in at most this part of their joint size.
-    possible = both(pairs, sketches, "n", "sketch").filter(
-        (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (apart * (100 + percent) <= (100 - percent) * (n + m))
-    )
+    a, b = F.col("sketch_a"), F.col("sketch_b")
+    a, b = F.when(F.size(a) > F.size(b), _halved(a)).otherwise(a), F.when(F.size(b) > F.size(a), _halved(b)).otherwise(b)
+    apart = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    # Sets that reach the similarity differ in at most this part of their joint size.  Sketches whose lengths
+    # still differ give null and rule nothing out.
+    close = F.coalesce(apart * (100 + percent) <= (100 - percent) * (n + m), F.lit(True))
+    possible = both(pairs, sketches, "n", "sketch").filter((100 * F.least(n, m) >= percent * F.greatest(n, m)) & close)
     possible = written(possible.select("a", "b", "n_a", "n_b"), "possible-pairs")
     ids = written(possible.select("a").union(possible.select("b")).distinct(), "possible-duplicates")
     sets = written(semi_join(docs.select("doc_id", "text"), ids, "doc_id").mapInArrow(_sets, "node long, shingles array<long>"), "shingle-sets")
@@ -153,14 +167,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     groups = written(nodes.groupBy("group_key").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("members")), "shingle-groups")
     others = filled.select("doc_id", "group_key").join(groups, "group_key").filter("doc_id != leader").select("doc_id")
     leaders = semi_join(filled, written(others, "shingle-followers"), "doc_id", "left_anti")
-    postings = leaders.select(
-        F.posexplode("prefix").alias("at", "token"), F.col("doc_id").alias("leader"), F.col("n_shingles").cast("int").alias("n")
-    )
-    shared = written(postings.groupBy("token").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("token"), "shared-shingles")
-    grouped = nodes.join(groups, "group_key").select("leader", "node", "members", "n_shingles")
+    postings = leaders.select(F.posexplode("prefix").alias("at", "token"), F.col("doc_id").alias("leader"), "n_shingles")
+    # The smaller of two linked documents has their first common shingle this early.
+    early = (100 + percent) * (F.col("n_shingles") - F.col("at")) >= 2 * percent * F.col("n_shingles")
+    held = postings.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.bool_or(early).alias("early"))
+    shared = written(held.filter("n > 1 and early").select("token"), "shared-shingles")
+    postings = postings.drop("n_shingles")
+    grouped = nodes.join(groups, "group_key").select("leader", "node", "members", F.col("n_shingles").cast("int").alias("n"))
     hits = written(
         postings.join(shared, "token").join(grouped, "leader").select("token", "node", "at", "n")
-        .union(grouped.filter("members > 1").select(F.xxhash64(F.lit("group"), "leader"), "node", F.lit(0), F.col("n_shingles").cast("int"))),
+        .union(grouped.filter("members > 1").select(F.xxhash64(F.lit("group"), "leader"), "node", F.lit(0), "n")),
         "shingle-hits",
     )
 
@@ -171,7 +187,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     # The first shingle that two linked documents share leaves both enough shingles after it.
     enough = (100 + percent) * F.least(F.col("n") - F.col("at"), F.col("n_other") - F.col("at_other")) >= percent * (F.col("n") + F.col("n_other"))
     for turn in range(STAR_ROUNDS + 1):
-        placed = hits.join(labels, "node")
+        placed = hits.withColumn("component", F.col("node"))
+        if turn:
+            moved = written(labels.filter("node != component"), "moved")
+            moved = F.broadcast(moved) if moved.count() <= BROADCAST_ROWS else moved
+            placed = hits.join(moved, "node", "left").withColumn("component", F.coalesce("component", "node"))
         # First the documents with the fewest rare shingles stand for the others: they are closest to what all copy.
         stands = F.struct((F.col("at") if turn == 0 else F.lit(0)).alias("rare"), F.xxhash64("node", F.lit(turn)).alias("draw"), F.col("node").alias("a"), F.col("component").alias("of"), F.col("at").alias("at_other"), F.col("n").alias("n_other"))
         lists = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(stands).alias("one"))
