@@ -127,17 +127,22 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
         return LanguageModel([], np.zeros((DIM, 0), np.float32), np.zeros(0), 1.0)
     counted = usable.select("text").mapInArrow(_document_counts, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
     found = np.zeros(DIM + 1)
-    for r in counted.collect():  # one row per feature, whatever the input
-        found[r["feature"]] = r["n"]
+    counts = counted.toArrow()  # one row per feature, whatever the input
+    found[counts["feature"].to_numpy()] = counts["n"].to_numpy()
     idf = np.log((1 + found[-1]) / (1 + found[:-1])) + 1
 
     chance = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, per_language / sizes[lang]))])
     pick = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("sample")), 11) / float(1 << 53)).alias("pick")
     sample = usable.select("lang", "text", pick).filter(F.col("pick") < chance[F.col("lang")])
-    rows = sample.mapInArrow(_sparse, "lang string, features array<int>, shares array<float>, pick double").toPandas()
-    rows = rows.sort_values("pick").reset_index(drop=True)
-    x = [(at, share * idf[at]) for at, share in zip(rows["features"], rows["shares"])]
-    y = np.searchsorted(languages, rows["lang"])
+    rows = sample.mapInArrow(_sparse, "lang string, features array<int>, shares array<float>, pick double").toArrow()
+    idf = idf.astype(np.float32)
+    x, y = [], np.searchsorted(languages, rows["lang"].to_pylist())
+    for batch in rows.to_batches():
+        for at, share in zip(batch["features"], batch["shares"]):
+            at = at.values.to_numpy()  # a view, not a copy
+            x.append((at, share.values.to_numpy() * idf[at]))
+    order = np.argsort(rows["pick"].to_numpy(), kind="stable")
+    x, y = [x[i] for i in order], y[order]
     held = int(len(x) * CALIBRATION_SHARE)
     weights, bias = fit_ftrl(x[held:], y[held:], len(languages))
     logits = np.array([(v[:, None] * weights[at]).sum(0) + bias for at, v in x[:held]]).reshape(held, len(languages))

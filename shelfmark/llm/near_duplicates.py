@@ -150,9 +150,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     spark = docs.sparkSession
     counted = docs.select("text").mapInArrow(_repeated_shingles, "shingle long, n long")
-    top = counted.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT).collect()
-    order = sorted((r["shingle"] % (1 << 64), r["n"]) for r in top)
-    frequent = spark.sparkContext.broadcast((np.array([h for h, _ in order], np.uint64), np.array([n for _, n in order], np.int64)))
+    top = counted.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow()
+    hashes, ranks = top["shingle"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    order = np.argsort(hashes)
+    frequent = spark.sparkContext.broadcast((hashes[order], ranks[order]))
     profiles = written(
         docs.select("doc_id", "text").mapInArrow(
             partial(_profiles, frequent=frequent, percent=percent),
