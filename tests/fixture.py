@@ -7,49 +7,49 @@ import os
 
 ARTICLES = [
     # id, author, journal, title, year, pages, url
-    ("journals/is/A1", "Alice Smith|Bob Jones", "Inf. Syst.", "Paper one", "2019", "1-10", "db/a1"),
-    ("journals/tkde/A2", "Alice Smith", "IEEE Trans. Knowl. Data Eng.", "Paper  two", " 2020 ", "11-20", "db/a2"),
-    ("journals/tkde/A3", "Carol White|Álice Smith", "IEEE Trans. Knowl. Data Eng.", "Paper three", "2020", None, "db/a3"),
-    ("journals/tkde/A4", "Dan Brown", "IEEE Trans. Knowl. Data Eng.", "Paper four", "2019.0", "e1", "db/a4"),
-    ("journals/x/A5", "Eve Black", None, "Paper five", "2021", "1", "db/a5"),
-    ("journals/tj/A6", None, "Test Journal Without Match", "Paper six", "2021", "2", "db/a6"),
-    ("journals/is/A1", "Frank Green", "inf. syst.", "Paper one again", "2018", "3", "db/a1b"),
-    ("journals/is/A8", "Bob Jones", "Inf. Syst.", "  ", "2018", "3", "db/a8"),
+    ("journals/as/K10", "Oriel Fenwick|Tamsin Rook", "Appl. Syst.", "Locks for canal boats", "2019", "1-10", "db/k10"),
+    ("journals/tide/K11", "Oriel Fenwick", "J. Tidal Data Eng.", "Moon  tables", " 2020 ", "11-20", "db/k11"),
+    ("journals/tide/K12", "Bram Sedge|Óriel Fenwick", "J. Tidal Data Eng.", "Buoys that count waves", "2020", None, "db/k12"),
+    ("journals/tide/K13", "Wilf Harrow", "J. Tidal Data Eng.", "Salt in old sensors", "2019.0", "e1", "db/k13"),
+    ("journals/none/K14", "Nell Quay", None, "A paper in no journal", "2021", "1", "db/k14"),
+    ("journals/lamp/K15", None, "Lantern Makers Quarterly Notes", "Wicks compared", "2021", "2", "db/k15"),
+    ("journals/as/K10", "Piet Marsh", "appl. syst.", "Locks, a second record under one key", "2018", "3", "db/k10b"),
+    ("journals/as/K17", "Tamsin Rook", "Appl. Syst.", "  ", "2018", "3", "db/k17"),
 ]
 
 PAPERS = [
-    ("conf/edbt/P1", "Alice Smith|Gina Hall", "EDBT", "Conf one", "2019", "1-5", "db/p1"),
-    ("conf/edbt/P2", "Gina Hall", "EDBT (best of volume)", "Conf two", "2020", "6-9", "db/p2"),
-    ("conf/icde/P3", "Hank Moore", "ICDE", "Conf three", "2020", None, "db/p3"),
-    ("conf/vldb/P4", "Ivy Stone|Alice Smith", "VLDB", "Conf four", "2021", None, "db/p4"),
-    ("conf/uw/P5", "Jack Frost", "Unknown Workshop", "Conf five", "n.d.", None, "db/p5"),
-    ("conf/x/P6", "Kim Lake", " ", "Conf six", "2021", None, "db/p6"),
-    ("conf/lp/P7", "Lou Reed", "(Local Proceedings)", "Conf seven", "2021", None, "db/p7"),
+    ("conf/kqrs/M1", "Oriel Fenwick|Greta Shoal", "KQRS", "Indexing kelp", "2019", "1-5", "db/m1"),
+    ("conf/kqrs/M2", "Greta Shoal", "KQRS (best of volume)", "Pruning kelp", "2020", "6-9", "db/m2"),
+    ("conf/lmuv/M3", "Hugo Tarn", "LMUV", "Maps without north", "2020", None, "db/m3"),
+    ("conf/ptwx/M4", "Isla Brack|Oriel Fenwick", "PTWX", "Queues on a pier", "2021", None, "db/m4"),
+    ("conf/glass/M5", "Jory Dune", "Glasshouse Workshop", "Humid disks", "n.d.", None, "db/m5"),
+    ("conf/none/M6", "Keir Wold", " ", "A paper at no conference", "2021", None, "db/m6"),
+    ("conf/none/M7", "Lena Foss", "(Evening Session)", "A paper in brackets", "2021", None, "db/m7"),
 ]
 
 JOURNAL_RANKINGS = [
     # sourceid, title, publisher, country, quartile, area, sjr, citescore, h, docs, docs3, refs, cites3, citable3, cpd2, rpd
-    (101, "Information Systems", "Elsevier ", "NL", "Q1", "Computer Science", "1,5", "4.2", "90", "120", "360", "5000", "900", "350", "2.5", "41.6"),
-    (102, "IEEE Transactions on Knowledge and Data Engineering", "IEEE", "US", "Q1", "Computer Science", "2.1", "-", "150", "300", "900", "12000", "4000", "880", "4.4", ""),
-    (103, "Journal Without DBLP Match", None, None, None, "Mathematics", None, None, None, None, None, None, None, None, None, None),
-    (104, "Information Systems", "Other", "XX", "Q4", "Other", "0.1", "0.1", "1", "1", "1", "1", "1", "1", "0.1", "0.1"),
+    (7001, "Applied Systems", "Heron Press ", "NL", "Q2", "Engineering", "0,7", "3.6", "58", "64", "190", "2100", "410", "180", "1.9", "32.8"),
+    (7002, "Journal of Tidal Data and Coastal Engineering", "Saltmarsh", "IE", "Q1", "Engineering", "0.84", "-", "71", "85", "240", "3300", "700", "233", "2.8", ""),
+    (7003, "Lantern Makers Quarterly Review", None, None, None, "Crafts", None, None, None, None, None, None, None, None, None, None),
+    (7004, "Applied Systems", "Second Listing", "XX", "Q4", "Other", "0.2", "0.3", "2", "3", "4", "5", "6", "7", "0.8", "0.9"),
 ]
 
 CONFERENCE_RANKINGS = [
     # entry_id, title, acronym, source, rank, listing_url, primary_for
-    (1, " Extending Database Technology", "EDBT", "ICORE2026", "A", "none", "4605"),
-    (2, " Data Engineering", "icde ", "ICORE2026", "A*", "none", "4605"),
-    (3, " Very Large Data Bases", "VLDB", "ICORE2026", "A*", "none", "0806"),
+    (1, " Kelp Queries and Reef Storage", "KQRS", "List A", "A", "none", "4605"),
+    (2, " Lighthouse Maps", "lmuv ", "List A", "A*", "none", "4605"),
+    (3, " Pier Traffic", "PTWX", "List A", "A*", "none", "0806"),
 ]
 
 RESEARCH_FIELDS = [
-    ("46", "Information  and computing sciences"),
-    (" 4605", "Data management"),
-    ("460501", "Data engineering"),
-    ("4605", "Duplicate description"),
-    ("0806", "Information Systems"),
-    ("", "Empty code"),
-    ("CSE", "   "),
+    ("46", "Harbour  and river computing"),
+    (" 4605", "Tide tables"),
+    ("460501", "Tide gauges"),
+    ("4605", "The same code again"),
+    ("0806", "Lock keeping"),
+    ("", "No code"),
+    ("REED", "   "),
 ]
 
 PUBLICATION_SCHEMA = "id string, author string, {venue} string, title string, year string, pages string, url string"

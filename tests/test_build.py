@@ -21,31 +21,32 @@ def wh(fixture_wh):
 
 def test_journal_resolution(wh):
     got = {r["journal"]: (r["sourceid"], r["match_method"], r["score"]) for r in wh.table("journal_resolution").collect()}
-    assert got["Inf. Syst."] == (101, "exact", None)
-    assert got["IEEE Trans. Knowl. Data Eng."] == (102, "fuzzy", 100.0)
-    method, score = got["Test Journal Without Match"][1:]
-    assert method == "fuzzy" and round(score, 1) == 89.4
+    assert got["Appl. Syst."] == (7001, "exact", None)
+    assert got["J. Tidal Data Eng."] == (7002, "fuzzy", 100.0)
+    method, score = got["Lantern Makers Quarterly Notes"][1:]
+    # The 24 shared letters and spaces against the name: 2 * 24 / (24 + 30).
+    assert method == "fuzzy" and round(score, 1) == 88.9
     assert len(got) == 3
 
 
 def test_journal_dimension(wh):
     dims = {r["title"]: r for r in wh.table("lookup_journals").collect()}
-    assert set(dims) == {"Inf. Syst.", "IEEE Trans. Knowl. Data Eng.", "Test Journal Without Match"}
-    info = dims["Inf. Syst."]
-    assert info["journal_id"] == 1 and info["publisher"] == "Elsevier" and info["sjr_index"] is None
-    assert info["citation_score"] == 4.2 and info["h_index"] == 90
-    assert dims["IEEE Trans. Knowl. Data Eng."]["citation_score"] is None
+    assert set(dims) == {"Appl. Syst.", "J. Tidal Data Eng.", "Lantern Makers Quarterly Notes"}
+    info = dims["Appl. Syst."]
+    assert info["journal_id"] == 1 and info["publisher"] == "Heron Press" and info["sjr_index"] is None
+    assert info["citation_score"] == 3.6 and info["h_index"] == 58
+    assert dims["J. Tidal Data Eng."]["citation_score"] is None
 
 
 def test_conferences(wh):
     aliases = dict(rows(wh.table("conference_aliases"), "booktitle", "conference_title"))
     assert aliases == {
-        "EDBT": "EDBT", "EDBT (best of volume)": "EDBT", "ICDE": "ICDE", "VLDB": "VLDB", "Unknown Workshop": "Unknown",
+        "KQRS": "KQRS", "KQRS (best of volume)": "KQRS", "LMUV": "LMUV", "PTWX": "PTWX", "Glasshouse Workshop": "Glasshouse",
     }
     confs = {r["title"]: r for r in wh.table("lookup_conferences").collect()}
-    assert [confs[t]["conference_id"] for t in ("EDBT", "ICDE", "VLDB", "Unknown")] == [1, 2, 3, 4]
-    assert confs["ICDE"]["acronym"] == "icde" and confs["ICDE"]["rank_value"] == "A*"
-    assert confs["Unknown"]["rank_value"] is None
+    assert [confs[t]["conference_id"] for t in ("KQRS", "LMUV", "PTWX", "Glasshouse")] == [1, 2, 3, 4]
+    assert confs["LMUV"]["acronym"] == "lmuv" and confs["LMUV"]["rank_value"] == "A*"
+    assert confs["Glasshouse"]["rank_value"] is None
 
 
 def test_facts_and_quarantine(wh):
@@ -63,19 +64,19 @@ def test_facts_and_quarantine(wh):
     ]
     facts = {r["article_id"]: r for r in jf.collect()}
     assert sorted(facts) == list(range(1, 7))
-    assert facts[2]["title"] == "Paper two" and facts[2]["year"] == 2020 and facts[4]["year"] is None
+    assert facts[2]["title"] == "Moon tables" and facts[2]["year"] == 2020 and facts[4]["year"] is None
 
 
 def test_authors_and_bridges(wh):
     authors = rows(wh.table("lookup_authors"), "author_id", "author_name")
     names = [n for _, n in authors]
     assert names == sorted(names) and [i for i, _ in authors] == list(range(1, len(names) + 1))
-    assert "Alice Smith" in names and "Álice Smith" not in names
-    assert "Lou Reed" in names and "Kim Lake" in names
+    assert "Oriel Fenwick" in names and "Óriel Fenwick" not in names
+    assert "Lena Foss" in names and "Keir Wold" in names
     by_name = {n: i for i, n in authors}
     jb = rows(wh.table("bridge_journal_article_authors"))
     # Articles 1 and 6 share a source id, so both carry every author of both raw rows.
-    shared = {by_name["Alice Smith"], by_name["Bob Jones"], by_name["Frank Green"]}
+    shared = {by_name["Oriel Fenwick"], by_name["Tamsin Rook"], by_name["Piet Marsh"]}
     assert {a for art, a in jb if art == 1} == shared
     assert {a for art, a in jb if art == 6} == shared
     assert not [a for art, a in jb if art == 5]
@@ -86,10 +87,10 @@ def test_audit_is_clean(wh):
     assert {r["violations"] for r in quality.integrity_checks(wh).collect()} == {0}
     fields = rows(wh.table("lookup_field_of_research_categories"))
     assert fields == [
-        ("0806", "Information Systems", None),
-        ("46", "Information and computing sciences", None),
-        ("4605", "Data management", None),
-        ("460501", "Data engineering", "4605"),
+        ("0806", "Lock keeping", None),
+        ("46", "Harbour and river computing", None),
+        ("4605", "Tide tables", None),
+        ("460501", "Tide gauges", "4605"),
     ]
 
 

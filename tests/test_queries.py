@@ -40,10 +40,10 @@ def test_paging_positions_and_total(fixture_wh):
     assert [r["position"] for r in first] == [1, 2] and [r["position"] for r in second] == [1]
     assert {r["total_items"] for r in first + second} == {3}
     titles = [r["title"] for r in first + second]
-    assert titles == ["IEEE Trans. Knowl. Data Eng.", "Inf. Syst.", "Test Journal Without Match"]
+    assert titles == ["Appl. Syst.", "J. Tidal Data Eng.", "Lantern Makers Quarterly Notes"]
     assert q.search_journals(fixture_wh, paging=Paging(5, 2)).count() == 0
     desc = q.search_journals(fixture_wh, paging=Paging(1, 3, "sjr_index", "desc")).collect()
-    assert [r["sjr_index"] for r in desc] == [2.1, None, None]
+    assert [r["sjr_index"] for r in desc] == [0.84, None, None]
     with pytest.raises(ValueError):
         Paging(0, 10)
     with pytest.raises(ValueError):
@@ -51,11 +51,11 @@ def test_paging_positions_and_total(fixture_wh):
 
 
 def test_search_is_case_and_accent_blind(fixture_wh):
-    assert q.search_authors(fixture_wh, "alice", min_articles=0).count() == 1
-    assert q.search_authors(fixture_wh, "ALİCE".replace("İ", "I"), min_articles=0).count() == 1
-    assert q.search_authors(fixture_wh, "a_i", min_articles=0).first()["author_name"] == "Alice Smith"
-    found = q.search_journals(fixture_wh, search_text="knowl").collect()
-    assert [r["title"] for r in found] == ["IEEE Trans. Knowl. Data Eng."]
+    assert q.search_authors(fixture_wh, "oriel", min_articles=0).count() == 1
+    assert q.search_authors(fixture_wh, "ORİEL".replace("İ", "I"), min_articles=0).count() == 1
+    assert q.search_authors(fixture_wh, "o_ie", min_articles=0).first()["author_name"] == "Oriel Fenwick"
+    found = q.search_journals(fixture_wh, search_text="tidal").collect()
+    assert [r["title"] for r in found] == ["J. Tidal Data Eng."]
 
 
 def test_profiles_and_ranges(fixture_wh):
@@ -66,18 +66,18 @@ def test_profiles_and_ranges(fixture_wh):
     empty = q.journal_profile(fixture_wh, 2, 1950, 1960).first()
     assert empty["total_articles"] == 0 and empty["earliest_year"] is None and empty["average_articles_per_year"] is None
     assert q.journal_profile(fixture_wh, 999).count() == 0
-    alice = q.search_authors(fixture_wh, "Alice Smith").first()["author_id"]
-    ap = q.author_profile(fixture_wh, alice).first()
-    # Journal articles 1, 2, 3 (as 'Álice Smith') and 6 (shares article 1's id), papers 1 and 4.
+    author = q.search_authors(fixture_wh, "Oriel Fenwick").first()["author_id"]
+    ap = q.author_profile(fixture_wh, author).first()
+    # Journal articles 1, 2, 3 (as 'Óriel Fenwick') and 6 (shares article 1's id), papers 1 and 4.
     assert ap["total_articles"] == 6 and ap["earliest_year"] == 2018 and ap["latest_year"] == 2021
 
 
 def test_article_detail_sorted_authors(fixture_wh):
     detail = q.journal_article_detail(fixture_wh, 1, 1).first()
-    assert [a["author_name"] for a in detail["authors"]] == ["Alice Smith", "Bob Jones", "Frank Green"]
+    assert [a["author_name"] for a in detail["authors"]] == ["Oriel Fenwick", "Piet Marsh", "Tamsin Rook"]
     assert q.journal_article_detail(fixture_wh, 2, 1).count() == 0
     lone = q.journal_article_detail(fixture_wh, 3, 5).first()
-    assert lone["authors"] == [] and lone["venue_title"] == "Test Journal Without Match"
+    assert lone["authors"] == [] and lone["venue_title"] == "Lantern Makers Quarterly Notes"
 
 
 def test_year_summary(fixture_wh):

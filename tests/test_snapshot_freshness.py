@@ -46,7 +46,7 @@ def test_author_search_same_through_the_snapshot(spark, fixture_wh, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"), locations={n: fixture_wh.path(n) for n in WAREHOUSE_TABLES})
     refresh.materialize_snapshots(wh).collect()
     computed = refresh._Unsnapshotted(wh)
-    for text in (None, "alice", "MULLER", "mü", "a_i", "%"):
+    for text in (None, "oriel", "MULLER", "mü", "o_ie", "%"):
         for paging in (Paging(), Paging(1, 2, "author_name", "desc"), Paging(2, 1, "author_name")):
             stored = [tuple(r) for r in q.search_authors(wh, text, min_articles=0, paging=paging).collect()]
             fresh = [tuple(r) for r in q.search_authors(computed, text, min_articles=0, paging=paging).collect()]
