@@ -1,6 +1,6 @@
--- Per author and year: articles over both types.
 -- The star as plain SQL: table order from row position, names identified by
 -- lower case with accents stripped, booktitles canonicalised step by step.
+-- The queries in sql_over_star continue it.
 WITH j_stage AS (
     SELECT row_number() OVER () AS record_no, regexp_replace(id, '^[\t\n\x0b\f\r\x85\p{Z}]+|[\t\n\x0b\f\r\x85\p{Z}]+$', '', 'g') AS source_id, author,
            trim(regexp_replace(journal, '[\t\n\x0b\f\r\x85\p{Z}]+', ' ', 'g')) AS journal, trim(regexp_replace(title, '[\t\n\x0b\f\r\x85\p{Z}]+', ' ', 'g')) AS title,
@@ -27,11 +27,30 @@ WITH j_stage AS (
     SELECT booktitle, seen, regexp_replace(t1, '[\t\n\x0b\f\r\x85\p{Z}]*\([^)]*\)[\t\n\x0b\f\r\x85\p{Z}]*', ' ', 'g') AS t2 FROM c_step1
 ), c_step3 AS (
     SELECT booktitle, seen,
-           regexp_replace(t2, '(?i)[\t\n\x0b\f\r\x85\p{Z}]*,[\t\n\x0b\f\r\x85\p{Z}]*(vol\.?|volume|part|no\.?|issue)[\t\n\x0b\f\r\x85\p{Z}]+[a-z0-9\-]+[\t\n\x0b\f\r\x85\p{Z}]*$', '') AS t3
+           regexp_replace(t2, '(?i)[\t\n\x0b\f\r\x85\p{Z}]*,[\t\n\x0b\f\r\x85\p{Z}]*(?:vol|vol\.|volume|part|no|no\.|issue)[\t\n\x0b\f\r\x85\p{Z}]+[a-z0-9\-]+[\t\n\x0b\f\r\x85\p{Z}]*$', '') AS t3
     FROM c_step2
 ), c_alias AS (
     SELECT booktitle, seen, canonical, strip_accents(lower(canonical)) AS k
-    FROM (SELECT booktitle, seen, trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(t3, '(?i)[\t\n\x0b\f\r\x85\p{Z}]+(ph\.?[\t\n\x0b\f\r\x85\p{Z}]*d\.?[\t\n\x0b\f\r\x85\p{Z}]+)?workshops?[\t\n\x0b\f\r\x85\p{Z}]*$', ''), '(?i)[\t\n\x0b\f\r\x85\p{Z}]+poster[\t\n\x0b\f\r\x85\p{Z}]+sessions?[\t\n\x0b\f\r\x85\p{Z}]*$', ''), '(?i)[\t\n\x0b\f\r\x85\p{Z}]+demonstrations?[\t\n\x0b\f\r\x85\p{Z}]*$', ''), '(?i)[\t\n\x0b\f\r\x85\p{Z}]+(industrial|industry)[\t\n\x0b\f\r\x85\p{Z}]+track[\t\n\x0b\f\r\x85\p{Z}]*$', ''), '(?i)[\t\n\x0b\f\r\x85\p{Z}]+tutorials?[\t\n\x0b\f\r\x85\p{Z}]*$', ''), '(?i)[\t\n\x0b\f\r\x85\p{Z}]+companion[\t\n\x0b\f\r\x85\p{Z}]*$', ''), '(?i)[\t\n\x0b\f\r\x85\p{Z}]+adjunct[\t\n\x0b\f\r\x85\p{Z}]*$', ''), '(?i)[\t\n\x0b\f\r\x85\p{Z}]+best[\t\n\x0b\f\r\x85\p{Z}]+of[\t\n\x0b\f\r\x85\p{Z}]+.*$', ''), '(?i)[\t\n\x0b\f\r\x85\p{Z}]+extended[\t\n\x0b\f\r\x85\p{Z}]+abstracts?[\t\n\x0b\f\r\x85\p{Z}]*$', ''), '(?i)[\t\n\x0b\f\r\x85\p{Z}]+(spring|fall|summer|winter|autumn)[\t\n\x0b\f\r\x85\p{Z}]*$', ''), '(?i)[\t\n\x0b\f\r\x85\p{Z}]+(asia|europe|americas|pacific|atlantic)[\t\n\x0b\f\r\x85\p{Z}]*$', ''), '(?i)[\t\n\x0b\f\r\x85\p{Z}]+(short|long|short[\t\n\x0b\f\r\x85\p{Z}]+papers?|long[\t\n\x0b\f\r\x85\p{Z}]+papers?|research[\t\n\x0b\f\r\x85\p{Z}]+papers?)[\t\n\x0b\f\r\x85\p{Z}]*$', ''), '(?i)[\t\n\x0b\f\r\x85\p{Z}]+(symposium[\t\n\x0b\f\r\x85\p{Z}]+poster[\t\n\x0b\f\r\x85\p{Z}]+session)[\t\n\x0b\f\r\x85\p{Z}]*$', ''), '(?i)[\t\n\x0b\f\r\x85\p{Z}]+(satellite[\t\n\x0b\f\r\x85\p{Z}]+events?)[\t\n\x0b\f\r\x85\p{Z}]*$', ''), '(?i)[\t\n\x0b\f\r\x85\p{Z}]+(doctoral[\t\n\x0b\f\r\x85\p{Z}]+(consortium|symposium))[\t\n\x0b\f\r\x85\p{Z}]*$', ''), '(?i)[\t\n\x0b\f\r\x85\p{Z}]+(supplement|supplemental[\t\n\x0b\f\r\x85\p{Z}]+proceedings?)[\t\n\x0b\f\r\x85\p{Z}]*$', ''), '(?i)[\t\n\x0b\f\r\x85\p{Z}]+\p{Nd}{4}[\t\n\x0b\f\r\x85\p{Z}]*$', ''), '(?i)[\t\n\x0b\f\r\x85\p{Z}]+(in[\t\n\x0b\f\r\x85\p{Z}]+conjunction[\t\n\x0b\f\r\x85\p{Z}]+with).*$', ''), '(?i)[\t\n\x0b\f\r\x85\p{Z}]+(co-located[\t\n\x0b\f\r\x85\p{Z}]+with).*$', ''), '[\t\n\x0b\f\r\x85\p{Z}]+', ' ', 'g')) AS canonical FROM c_step3)
+    FROM (SELECT booktitle, seen, trim(regexp_replace((t3)
+        .regexp_replace('(?i)[\t\n\x0b\f\r\x85\p{Z}]+(?:workshops?|Ph\.?D\.?[\t\n\x0b\f\r\x85\p{Z}]+workshops?|Ph\.?[\t\n\x0b\f\r\x85\p{Z}]+D\.?[\t\n\x0b\f\r\x85\p{Z}]+workshops?)[\t\n\x0b\f\r\x85\p{Z}]*$', '')
+        .regexp_replace('(?i)[\t\n\x0b\f\r\x85\p{Z}]+(?:poster[\t\n\x0b\f\r\x85\p{Z}]+sessions?)[\t\n\x0b\f\r\x85\p{Z}]*$', '')
+        .regexp_replace('(?i)[\t\n\x0b\f\r\x85\p{Z}]+(?:demonstrations?)[\t\n\x0b\f\r\x85\p{Z}]*$', '')
+        .regexp_replace('(?i)[\t\n\x0b\f\r\x85\p{Z}]+(?:industrial[\t\n\x0b\f\r\x85\p{Z}]+track|industry[\t\n\x0b\f\r\x85\p{Z}]+track)[\t\n\x0b\f\r\x85\p{Z}]*$', '')
+        .regexp_replace('(?i)[\t\n\x0b\f\r\x85\p{Z}]+(?:tutorials?)[\t\n\x0b\f\r\x85\p{Z}]*$', '')
+        .regexp_replace('(?i)[\t\n\x0b\f\r\x85\p{Z}]+(?:companion)[\t\n\x0b\f\r\x85\p{Z}]*$', '')
+        .regexp_replace('(?i)[\t\n\x0b\f\r\x85\p{Z}]+(?:adjunct)[\t\n\x0b\f\r\x85\p{Z}]*$', '')
+        .regexp_replace('(?i)[\t\n\x0b\f\r\x85\p{Z}]+(?:best[\t\n\x0b\f\r\x85\p{Z}]+of[\t\n\x0b\f\r\x85\p{Z}]+.*)[\t\n\x0b\f\r\x85\p{Z}]*$', '')
+        .regexp_replace('(?i)[\t\n\x0b\f\r\x85\p{Z}]+(?:extended[\t\n\x0b\f\r\x85\p{Z}]+abstracts?)[\t\n\x0b\f\r\x85\p{Z}]*$', '')
+        .regexp_replace('(?i)[\t\n\x0b\f\r\x85\p{Z}]+(?:spring|summer|fall|autumn|winter)[\t\n\x0b\f\r\x85\p{Z}]*$', '')
+        .regexp_replace('(?i)[\t\n\x0b\f\r\x85\p{Z}]+(?:Asia|Europe|Americas|Pacific|Atlantic)[\t\n\x0b\f\r\x85\p{Z}]*$', '')
+        .regexp_replace('(?i)[\t\n\x0b\f\r\x85\p{Z}]+(?:short|long|short[\t\n\x0b\f\r\x85\p{Z}]+papers?|long[\t\n\x0b\f\r\x85\p{Z}]+papers?|research[\t\n\x0b\f\r\x85\p{Z}]+papers?)[\t\n\x0b\f\r\x85\p{Z}]*$', '')
+        .regexp_replace('(?i)[\t\n\x0b\f\r\x85\p{Z}]+(?:symposium[\t\n\x0b\f\r\x85\p{Z}]+poster[\t\n\x0b\f\r\x85\p{Z}]+session)[\t\n\x0b\f\r\x85\p{Z}]*$', '')
+        .regexp_replace('(?i)[\t\n\x0b\f\r\x85\p{Z}]+(?:satellite[\t\n\x0b\f\r\x85\p{Z}]+events?)[\t\n\x0b\f\r\x85\p{Z}]*$', '')
+        .regexp_replace('(?i)[\t\n\x0b\f\r\x85\p{Z}]+(?:doctoral[\t\n\x0b\f\r\x85\p{Z}]+consortium|doctoral[\t\n\x0b\f\r\x85\p{Z}]+symposium)[\t\n\x0b\f\r\x85\p{Z}]*$', '')
+        .regexp_replace('(?i)[\t\n\x0b\f\r\x85\p{Z}]+(?:supplement|supplemental[\t\n\x0b\f\r\x85\p{Z}]+proceedings?)[\t\n\x0b\f\r\x85\p{Z}]*$', '')
+        .regexp_replace('(?i)[\t\n\x0b\f\r\x85\p{Z}]+(?:\p{Nd}{4})[\t\n\x0b\f\r\x85\p{Z}]*$', '')
+        .regexp_replace('(?i)[\t\n\x0b\f\r\x85\p{Z}]+(?:in[\t\n\x0b\f\r\x85\p{Z}]+conjunction[\t\n\x0b\f\r\x85\p{Z}]+with.*)[\t\n\x0b\f\r\x85\p{Z}]*$', '')
+        .regexp_replace('(?i)[\t\n\x0b\f\r\x85\p{Z}]+(?:co-located[\t\n\x0b\f\r\x85\p{Z}]+with.*)[\t\n\x0b\f\r\x85\p{Z}]*$', ''), '[\t\n\x0b\f\r\x85\p{Z}]+', ' ', 'g')) AS canonical FROM c_step3)
     WHERE canonical <> ''
 ), conferences AS (
     SELECT k, conference_title, row_number() OVER (ORDER BY first) AS conference_id
@@ -99,4 +118,3 @@ WITH j_stage AS (
     SELECT 'conference_papers', record_no, 'empty_canonical_booktitle'
     FROM c_valid WHERE booktitle NOT IN (SELECT booktitle FROM c_alias)
 )
-SELECT author_id, year, count(*) AS articles_count FROM dated WHERE year IS NOT NULL GROUP BY author_id, year
