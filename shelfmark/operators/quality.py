@@ -152,23 +152,3 @@ def enforce_unique_keys(tables) -> DataFrame:
             for dim, table, id_col, name_col in UNIQUE_NAMES
         ]
     )
-
-
-def without_duplicates(tables, table: str) -> DataFrame:
-    """A dimension with its duplicate-name rows removed."""
-    for _dim, name, id_col, name_col in UNIQUE_NAMES:
-        if name == table:
-            dim = tables.table(table)
-            dropped = duplicate_names(dim, id_col, name_col).select(F.col("dropped_id").alias(id_col))
-            return dim.join(dropped, id_col, "left_anti")
-    raise ValueError(f"{table} has no unique name")
-
-
-def purge_orphan_authorships(tables, authors: DataFrame | None = None) -> DataFrame:
-    """Bridge pairs of both types whose author exists:
-    venue_type, article_id, author_id."""
-    if authors is None:
-        authors = tables.table("lookup_authors")
-    return tables.authorships().join(authors.select("author_id"), "author_id", "left_semi").select(
-        "venue_type", F.col("article_id").cast("long"), F.col("author_id").cast("long")
-    )

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from shelfmark.operators.totals import append_totals
 
 GRANULARITY_WIDTH = {"year": 1, "five_year": 5, "decade": 10}
-MAX_YEARS = 201
 
 
 def _series_window(group: list[str], year: str) -> Window:
@@ -117,24 +116,15 @@ def top_series(df: DataFrame, group: str, metric: str, n: int = 10, rank_col: st
     return df.join(ranked, group)
 
 
-def observed_years(df: DataFrame, year: str = "year") -> list[int]:
-    """The distinct years of a yearly table (at most 201 values)."""
-    years = [r[0] for r in df.select(year).distinct().filter(F.col(year).isNotNull()).collect()]
-    if len(years) > MAX_YEARS:
-        raise ValueError("more distinct years than a yearly table can hold")
-    return sorted(years)
-
-
 def heatmap_grid(df: DataFrame, row: str, value: str, year: str = "year") -> DataFrame:
     """Dense grid of every observed series by every observed year.
 
     ``value`` is the cell's count, 0 where the pair is absent; ``max_value``
-    is the largest cell.  The year domain (at most 201 years) is read first
-    and spread per series as a literal array.
+    is the largest cell.  The observed years are one array, read as a scalar
+    subquery and spread over every series.
     """
-    years = observed_years(df, year)
-    year_array = F.array(*[F.lit(y) for y in years]) if years else F.array().cast("array<int>")
-    series = df.select(row).distinct().select(row, F.explode(year_array).alias(year))
+    years = df.agg(F.collect_set(year).alias("_years"))
+    series = append_totals(df.select(row).distinct(), years).select(row, F.explode("_years").alias(year))
     cells = series.join(df.select(row, year, F.col(value).alias("_v")), [row, year], "left")
     grid = cells.select(row, F.col(year).cast("int"), F.coalesce("_v", F.lit(0)).cast("long").alias("value"))
     peak = grid.agg(F.max("value").alias("max_value"))

@@ -10,6 +10,7 @@ parameters default to the values a dashboard would use.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,16 +47,28 @@ def _scratch(spark: SparkSession, wh: Warehouse, name: str) -> str:
 # Raw inputs and cleaning
 
 
+def _new_tables(spark: SparkSession, name: str) -> Warehouse:
+    """An empty table folder of this run's own below the shared checkpoint folder."""
+    return Warehouse(spark, work_dir(spark, "shelfmark", f"{name}-{uuid.uuid4().hex}"))
+
+
+def _ingest(raw: DataFrame, venue: str, name: str) -> DataFrame:
+    out = _new_tables(raw.sparkSession, "ingest")
+    staged = out.write(ingest.stage_publications(raw, venue), f"staged_{name}")
+    out.write(ingest.rejections(staged, venue, name), "rejection_logs")
+    return out.write(ingest.valid_articles(staged, venue), name)
+
+
 def ingest_journal_articles(spark: SparkSession, source_dir: str, sample_rows: int | None = None) -> DataFrame:
-    """Valid, cleaned journal-article records (rejected rows go to the quarantine)."""
+    """Write the valid, cleaned journal-article records, and the rejected ones apart; returns the valid."""
     raw = RawSources(spark, source_dir, sample_rows).journal_articles()
-    return ingest.valid_articles(ingest.stage_publications(raw, "journal"), "journal")
+    return _ingest(raw, "journal", "journal_articles")
 
 
 def ingest_conference_papers(spark: SparkSession, source_dir: str, sample_rows: int | None = None) -> DataFrame:
-    """Valid, cleaned conference-paper records."""
+    """Write the valid, cleaned conference-paper records, and the rejected ones apart; returns the valid."""
     raw = RawSources(spark, source_dir, sample_rows).conference_papers()
-    return ingest.valid_articles(ingest.stage_publications(raw, "booktitle"), "booktitle")
+    return _ingest(raw, "booktitle", "conference_papers")
 
 
 def rejection_log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,8 +87,9 @@ def read_conference_rankings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_research_fields(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Research-field dimension with parent codes."""
-    return star.build_research_fields(_sources(spark, source_dir).research_fields())
+    """Write the research-field dimension with parent codes."""
+    fields = star.build_research_fields(_sources(spark, source_dir).research_fields())
+    return _new_tables(spark, "research-fields").write(fields, "lookup_field_of_research_categories")
 
 
 def _author_values(src: RawSources) -> DataFrame:
@@ -296,14 +310,20 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enforce_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Dimension rows dropped as duplicate names (with the kept id)."""
-    return quality.enforce_unique_keys(warehouse(spark, source_dir))
+    """Rewrite the dimensions without repeated names; returns the dropped rows with the kept id."""
+    wh, target = warehouse(spark, source_dir), _new_tables(spark, "unique-names")
+    dropped = refresh.enforce_unique_names(wh, target)
+    refresh.report_removed_rows(wh, target, refresh.DIMENSIONS)
+    return dropped
 
 
 def purge_orphan_authorships(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bridge pairs that remain once duplicate-name authors are dropped."""
-    wh = warehouse(spark, source_dir)
-    return quality.purge_orphan_authorships(wh, quality.without_duplicates(wh, "lookup_authors"))
+    """Rewrite the bridges without authors dropped for a repeated name; returns the remaining pairs."""
+    wh, target = warehouse(spark, source_dir), _new_tables(spark, "authorships")
+    refresh.enforce_unique_names(wh, target)
+    remaining = refresh.purge_orphan_authorships(wh, target)
+    refresh.report_removed_rows(wh, target, refresh.DIMENSIONS + refresh.BRIDGES)
+    return remaining
 
 
 # ---------------------------------------------------------------------------

@@ -7,6 +7,7 @@ way and is started again ends with the same tables as one clean run.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,13 @@ from shelfmark.operators import aggregates as agg
 from shelfmark.operators import quality
 from shelfmark.operators.keys import cluster_by
 from shelfmark.operators.totals import append_totals
-from shelfmark.plans.warehouse import WAREHOUSE_TABLES, Warehouse, build_warehouse
+from shelfmark.plans.warehouse import WAREHOUSE_TABLES, TableSet, Warehouse, build_warehouse
 from shelfmark.schemas import TABLE_CLUSTERING
 from shelfmark.sources.exchange import export_tables, load_warehouse
 from shelfmark.sources.raw import RawSources
 
+log = logging.getLogger(__name__)
+
 #: The stored aggregates and how to compute each from a table set.
 SNAPSHOTS = {
     "year_summary": agg.year_summary,
@@ -31,6 +34,9 @@ SNAPSHOTS = {
     "conference_scatter_base": lambda t: agg.venue_scatter_base(t, "conference"),
 }
 
+DIMENSIONS = [table for _dimension, table, _id, _name in quality.UNIQUE_NAMES]
+BRIDGES = ["bridge_journal_article_authors", "bridge_conference_article_authors"]
+
 #: Snapshots read by key for one entity, stored clustered on that key.
 SNAPSHOT_KEYS = {"author_profiles": "author_id"}
 
@@ -118,6 +124,44 @@ class _Unsnapshotted:
         return getattr(self._wh, name)
 
 
+def enforce_unique_names(tables: TableSet, target: Warehouse) -> DataFrame:
+    """Write the three dimensions into ``target`` without rows whose name repeats an earlier one.
+
+    Returns (dimension, dropped_id, kept_id) per dropped row, stored there as
+    ``dropped_names``; ``removed_rows`` counts them.
+    """
+    dropped = target.write(quality.enforce_unique_keys(tables), "dropped_names")
+    for dimension, table, id_col, _name in quality.UNIQUE_NAMES:
+        gone = dropped.filter(F.col("dimension") == dimension).select(F.col("dropped_id").alias(id_col))
+        target.write(tables.table(table).join(gone, id_col, "left_anti"), table)
+    return dropped
+
+
+def purge_orphan_authorships(tables: TableSet, target: Warehouse) -> DataFrame:
+    """Write both bridges into ``target`` without authors that its author dimension lacks.
+
+    Returns the remaining pairs: venue_type, article_id, author_id.
+    """
+    authors = target.table("lookup_authors").select("author_id")
+    for table in BRIDGES:
+        kept = tables.table(table).join(authors, "author_id", "left_semi").select("article_id", "author_id")
+        target.write(cluster_by(kept, *TABLE_CLUSTERING[table]), table)
+    return target.authorships()
+
+
+def removed_rows(before: TableSet, after: TableSet, names: list[str]) -> DataFrame:
+    """(table_name, removed_rows): how many rows fewer ``after`` holds than ``before``."""
+    kept = quality.table_row_counts(after, names).withColumnRenamed("row_count", "kept")
+    counts = quality.table_row_counts(before, names).join(kept, "table_name")
+    return counts.select("table_name", (F.col("row_count") - F.col("kept")).alias("removed_rows"))
+
+
+def report_removed_rows(before: TableSet, after: Warehouse, names: list[str]) -> None:
+    """Store ``removed_rows`` in ``after`` and log its counts."""
+    for table, removed in after.write(removed_rows(before, after, names), "removed_rows").collect():
+        log.info("%s: %d rows removed", table, removed)
+
+
 def refresh_warehouse(
     spark: SparkSession,
     source_dir: str,
@@ -128,7 +172,9 @@ def refresh_warehouse(
     """Build, export, load, enforce unique names, purge orphan authorships,
     rebuild snapshots and audit.
 
-    Returns (the refreshed warehouse, table row counts, integrity checks).
+    Returns (the refreshed warehouse, table row counts, integrity checks).  The
+    checks are stored in the warehouse as ``integrity_checks``, the counts of
+    dropped names and authorships as ``removed_rows``; violations are logged.
     """
     built = Warehouse(spark, os.path.join(root, "build"))
     build_warehouse(RawSources(spark, source_dir), built, journal_cutoff, conference_cutoff)
@@ -137,22 +183,19 @@ def refresh_warehouse(
     loaded = Warehouse(spark, os.path.join(root, "loaded"))
     load_warehouse(spark, export_dir, loaded).collect()
 
-    final_dir = os.path.join(root, "current")
-    final = Warehouse(
-        spark,
-        final_dir,
-        locations={n: loaded.path(n) for n in WAREHOUSE_TABLES},
-    )
-    for table in ("lookup_authors", "lookup_journals", "lookup_conferences"):
-        target = os.path.join(final_dir, table)
-        quality.without_duplicates(loaded, table).write.mode("overwrite").parquet(target)
-        final.locations[table] = target
-    authors = final.table("lookup_authors")
-    for venue_type in ("journal", "conference"):
-        table = f"bridge_{venue_type}_article_authors"
-        target = os.path.join(final_dir, table)
-        kept = loaded.table(table).join(authors.select("author_id"), "author_id", "left_semi")
-        cluster_by(kept.select("article_id", "author_id"), *TABLE_CLUSTERING[table]).write.mode("overwrite").parquet(target)
-        final.locations[table] = target
+    rewritten = DIMENSIONS + BRIDGES
+    unchanged = {n: loaded.path(n) for n in WAREHOUSE_TABLES if n not in rewritten}
+    final = Warehouse(spark, os.path.join(root, "current"), locations=unchanged)
+    enforce_unique_names(loaded, final)
+    purge_orphan_authorships(loaded, final)
+    report_removed_rows(loaded, final, rewritten)
     materialize_snapshots(final).collect()
-    return final, quality.table_row_counts(final), quality.integrity_checks(final)
+    return final, quality.table_row_counts(final), audit(final)
+
+
+def audit(wh: Warehouse) -> DataFrame:
+    """Run the integrity checks, store them in ``wh`` and log every violation."""
+    checks = wh.write(quality.integrity_checks(wh), "integrity_checks")
+    for check, violations in checks.filter("violations > 0").collect():
+        log.warning("%s: %d violations", check, violations)
+    return checks

@@ -29,8 +29,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this is set by the cluster and read from the session.  Only
-    when it is unset (local runs, tests) a fresh private folder is created and
-    registered, so that ``DataFrame.checkpoint`` works.
+    when it is unset a new folder is registered, so that
+    ``DataFrame.checkpoint`` works: a temporary one in local mode, else one in
+    the home folder on the cluster's default file system.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -38,7 +39,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="shelfmark-checkpoints-")
+        if sc.master.startswith("local"):
+            configured = tempfile.mkdtemp(prefix="shelfmark-checkpoints-")
+        else:
+            fs = sc._jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration())
+            configured = f"{fs.getHomeDirectory().toString()}/shelfmark-checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

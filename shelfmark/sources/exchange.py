@@ -2,16 +2,19 @@
 
 Each table is one folder of comma-separated text with a header row,
 double-quote quoting only where needed, LF line ends and ``\\N`` for NULL,
-so an empty string and a NULL stay apart through a round trip.  The load
-reads columns by position into the typed schema and replaces each table
-whole, so a rerun after a stop never appends.
+so an empty string and a NULL stay apart through a round trip.  A text that
+reads ``\\N`` itself, with any number of backslashes, gets one more backslash,
+which the reader takes off.  The load reads columns by position into the
+typed schema and replaces each table whole, so a rerun after a stop never
+appends.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators.keys import cluster_by, number_rows
@@ -32,18 +35,26 @@ _TEXT_OPTIONS = {
 }
 
 
+def _map_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with ``change`` applied to its text columns."""
+    text = {name for name, kind in df.dtypes if kind == "string"}
+    return df.select(*[change(F.col(c)).alias(c) if c in text else F.col(c) for c in df.columns])
+
+
 def write_text_table(df: DataFrame, path: str) -> None:
     """Write one table as delimited text (replacing the folder)."""
+    df = _map_text(df, lambda c: F.when(c.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c))
     df.write.mode("overwrite").options(**_TEXT_OPTIONS).csv(path)
 
 
 def read_text_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one exported table with its warehouse schema (by position)."""
-    return (
+    df = (
         spark.read.schema(WAREHOUSE_SCHEMAS[name])
         .options(**{**_TEXT_OPTIONS, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"})
         .csv(path)
     )
+    return _map_text(df, lambda c: F.when(c.rlike(r"\A\\{2,}N\z"), F.substr(c, F.lit(2))).otherwise(c))
 
 
 def _counts(frames: dict[str, DataFrame]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from shelfmark.operators.keys import with_file_order
+from shelfmark.operators.keys import with_file_order, with_text_order
 from shelfmark.session import list_files
 
 PUBLICATION_COLUMNS = ["id", "author", "{venue}", "title", "year", "pages", "url"]
@@ -71,7 +71,7 @@ def read_table(
         )
     else:
         raise ValueError(f"unknown format {fmt!r}")
-    df = with_file_order(df.select(*columns))
+    df = with_file_order(df.select(*columns)) if fmt == "parquet" else with_text_order(df.select(*columns))
     if sample_rows is not None:
         if sample_rows < 0:
             raise ValueError("sample_rows must be >= 0")
