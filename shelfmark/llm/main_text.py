@@ -36,54 +36,90 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _REGIONS = frozenset("html head body div section article main nav header footer aside form dialog ul ol table details fieldset select button figure".split())
 _BLOCKS = _REGIONS | frozenset("p h1 h2 h3 h4 h5 h6 li dl dt dd tr blockquote pre figcaption hr address caption summary title".split())
 _SPACES = frozenset("br td th wbr".split()) - {"wbr"}
-#: Elements, and words in their class, id or role, that mark what is not part of an article.
+_ARTICLES = frozenset(("article", "main"))
+#: Elements, and names in their class, id or role, that mark what is not part of an article.
 _ASIDE = frozenset("head nav footer aside form dialog select button".split())
+_NEVER_ASIDE = _ARTICLES | {"html", "body"}
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs footer sidebar "
     "comment comments respond disqus cookie cookies consent notice notices newsletter subscribe share sharing social related popup modal complementary contentinfo search".split()
 )
 
 
-def _walk(page: str) -> Iterator[tuple[str, str, bool]]:
-    """(kind, value, inside an article) of a page's elements and text blocks in order, without asides.
+def _walk(page: str) -> list[tuple[str, str, bool]]:
+    """(kind, value, inside an article) of a page's elements and text blocks in order, without the text of asides.
 
-    Kind is ``element`` or ``text``.
+    Kind is ``element`` or ``text``.  An aside that holds the page's article is none.
     """
-    stack: list[tuple[str, bool, bool]] = []  # tag, aside, in an article
+    above, aside, holder = [0], [False], [0]  # of each region: the one around it, whether it is marked, its article
+    names = [""]
+    stack = [0]
+    found: list[tuple[str, str, int]] = []
     parts: list[str] = []
 
     def block():
-        text = " ".join(html.unescape("".join(parts)).split())
+        if parts and (text := " ".join(html.unescape("".join(parts)).split())):
+            found.append(("text", text, stack[-1]))
         parts.clear()
-        return text
 
     for m in _TOKEN.finditer(page):
-        aside, article = stack[-1][1:] if stack else (False, False)
         if m["text"]:
-            if not aside:
-                parts.append(m["text"])
+            parts.append(m["text"])
             continue
         tag = (m["tag"] or "").lower()
         if tag in _SPACES:
             parts.append(" ")
         if tag not in _BLOCKS:
             continue
-        if parts and (text := block()):
-            yield "text", text, article
+        block()
         if tag not in _REGIONS:
             continue
         if m["end"]:
-            if any(tag == s[0] for s in stack):
-                while stack.pop()[0] != tag:
+            if any(tag == names[r] for r in stack):
+                while names[stack.pop()] != tag:
                     pass
             continue
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(m["attrs"])).lower()
-        words = set(re.split(r"[^a-z0-9]+", names))
-        apart = tag in _ASIDE or bool(words & _ASIDE_NAMES) or (tag == "header" and not article)
-        stack.append((tag, aside or apart, article or tag in ("article", "main")))
-        yield "element", f"{tag} {names}".strip(), article
-    if parts and (text := block()):
-        yield "text", text, bool(stack and stack[-1][2])
+        called = " ".join(a or b or c for a, b, c in _NAMES.findall(m["attrs"])).lower()
+        inside = holder[stack[-1]]
+        apart = tag in _ASIDE or not _ASIDE_NAMES.isdisjoint(called.split()) or (tag == "header" and not inside)
+        found.append(("element", f"{tag} {called}".strip(), stack[-1]))
+        above.append(0 if tag in ("html", "body") else stack[-1])
+        aside.append(apart and tag not in _NEVER_ASIDE)
+        holder.append(len(names) if tag in _ARTICLES else inside)
+        names.append(tag)
+        stack.append(len(names) - 1)
+    block()
+
+    hidden = _hidden(above, aside)
+    if any(hidden[r] for r, tag in enumerate(names) if tag in _ARTICLES):
+        sizes = Counter()  # text in each region, without asides inside it
+        for kind, value, r in found:
+            sizes[r] += len(value) if kind == "text" else 0
+        for r in range(len(names) - 1, 0, -1):
+            sizes[above[r]] += 0 if aside[r] else sizes[r]
+        shown = [(len(value), holder[r] > 0) for kind, value, r in found if kind == "text" and not hidden[r]]
+        rest = sum(n for n, article in shown if article) or sum(n for n, _ in shown)
+        largest = max((r for r, tag in enumerate(names) if tag in _ARTICLES and hidden[r]), key=lambda r: sizes[r])
+        if sizes[largest] > rest:
+            while largest:
+                aside[largest] = False
+                largest = above[largest]
+            hidden = _hidden(above, aside)
+    return [(kind, value, holder[r] > 0) for kind, value, r in found if kind == "element" or not hidden[r]]
+
+
+def _hidden(above: list[int], aside: list[bool]) -> list[bool]:
+    """Whether each region is an aside or inside one."""
+    hidden = list(aside)
+    for r in range(1, len(above)):
+        hidden[r] = aside[r] or hidden[above[r]]
+    return hidden
+
+
+def _article(page: str) -> list[str]:
+    """The text blocks of a page's articles, or without any, all outside asides."""
+    found = [(value, article) for kind, value, article in _walk(page) if kind == "text"]
+    return [value for value, article in found if article] or [value for value, _ in found]
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -160,6 +160,19 @@ def test_main_text_leaves_out_the_frame(spark):
     assert found == {1: "A & B\nOne two three four\nFive", 2: "", 3: ""} | {i: f"Story {i}" for i in range(10, 16)}
 
 
+def test_main_text_keeps_articles_in_elements_named_like_asides(spark):
+    article = "<article><p>Long story</p><section id=related-work><p>Others</p></section><div class=search-history><p>Past</p></div><div class=related><p>More!</p></div></article>"
+    pages = [
+        f'<html class=search><body class="has-sidebar">{article}',
+        f'<body class=sidebar><div class="with-sidebar">{article}</div>',
+        f"<body><p>Top</p><form id=page><div class=search>{article}</div><div class=ad>Buy</div></form>",
+        f"<body>{article}<div id=comments><article>Nice</article></div>",
+    ]
+    rows = [(i, f"http://h{i}.org/", page) for i, page in enumerate(pages)] + [(9, "http://h9.org/", "<body><p>A text<aside><article>See</article></aside>")]
+    found = {r["page_id"]: r["text"] for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: "Long story\nOthers\nPast" for i in range(4)} | {9: "A text"}
+
+
 def test_licenses(spark):
     rows = [(1, "é x\nLicensed under the Apache License, Version 2.0.\nend"), (2, "A licence to kill"), (3, None), (4, "Licensed under CC BY 4.0.")]
     found = licenses.find_licenses(spark.createDataFrame(rows, TEXT)).collect()
