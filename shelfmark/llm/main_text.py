@@ -2,10 +2,11 @@
 
 Tokens (elements and text blocks) of a host's pages that occur equally often on
 every page form an equivalence class.  A text block whose class also holds
-markup, on enough pages, belongs to the frame that the host puts around its
-articles.  The template nests these classes; what is left between its tokens
-are slots.  A page's main text is what fills the slots of its article, or
-without one, all slots outside menus, adverts and the like.
+markup, on enough pages, belongs to the template that the host fills with its
+articles, be it around or inside them.  Pages with the same text count once, so
+that copies of an article don't look like a template.  A page's main text is
+what the template leaves of its article, or without one, of all text outside
+menus, adverts and the like.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm.host_trust import host_of
 from shelfmark.llm.tables import BROADCAST_ROWS, written
 
-#: Pages of a host that must share a class before its text counts as template.
+#: Pages of a host, with different texts, that must share a class before its text counts as template.
 MIN_PAGES = 5
 
 _TOKEN = re.compile(
@@ -116,20 +117,20 @@ def _hidden(above: list[int], aside: list[bool]) -> list[bool]:
     return hidden
 
 
-def _article(page: str) -> list[str]:
-    """The text blocks of a page's articles, or without any, all outside asides."""
-    found = [(value, article) for kind, value, article in _walk(page) if kind == "text"]
-    return [value for value, article in found if article] or [value for value, _ in found]
+def _main_blocks(found: list[tuple[str, str, bool]]) -> list[str]:
+    """The text blocks of a walked page's articles, or without any, all of them."""
+    texts = [(value, article) for kind, value, article in found if kind == "text"]
+    return [value for value, article in texts if article] or [value for value, _ in texts]
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each element and each text block outside articles occurs on a page."""
+    """How often each element and each text block outside asides occurs on a page."""
     for batch in batches:
         rows = []
-        for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            mark = xxhash.xxh64_intdigest(page or "")
-            counts = Counter((kind, value) for kind, value, article in _walk(page or "") if kind == "element" or not article)
-            for (kind, value), n in counts.items():
+        for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
+            found = _walk(page.as_py() or "")
+            mark = xxhash.xxh64_intdigest("\n".join(_main_blocks(found)))
+            for (kind, value), n in Counter((kind, value) for kind, value, _ in found).items():
                 rows.append((host, kind == "text", xxhash.xxh64_intdigest(value) >> 1, xxhash.xxh64_intdigest(f"{mark} {n}") >> 32))
         columns = zip(*rows) if rows else ((),) * 4
         types = pa.string(), pa.bool_(), pa.int64(), pa.int64()
@@ -138,7 +139,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def host_templates(pages: DataFrame) -> DataFrame:
     """(host, frame): hashes of the text blocks that belong to the template of each host of ``pages`` (host, html)."""
-    tokens = pages.mapInArrow(_tokens, "host string, is_text boolean, token long, place long")
+    tokens = pages.mapInArrow(_tokens, "host string, is_text boolean, token long, place long").distinct()
     # The sum over (page, count) is the same for tokens with the same occurrence vector.
     vectors = tokens.groupBy("host", "is_text", "token").agg(F.sum("place").alias("vector"), F.count(F.lit(1)).alias("pages"))
     vectors = written(vectors.filter(F.col("pages") >= MIN_PAGES), "occurrence-vectors")
@@ -152,9 +153,8 @@ def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for page, frame in zip(batch.column(2), batch.column(3)):
             known = set(frame.as_py() or ())
-            found = [(value, article) for kind, value, article in _walk(page.as_py() or "") if kind == "text"]
-            inside = [value for value, article in found if article]
-            texts.append("\n".join(inside or [v for v, _ in found if xxhash.xxh64_intdigest(v) >> 1 not in known]))
+            blocks = _main_blocks(_walk(page.as_py() or ""))
+            texts.append("\n".join(v for v in blocks if xxhash.xxh64_intdigest(v) >> 1 not in known))
         sizes = pa.array([len(t) for t in texts], pa.int64())
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), sizes], ["page_id", "url", "text", "n_chars"])
 

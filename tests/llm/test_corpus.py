@@ -160,6 +160,16 @@ def test_main_text_leaves_out_the_frame(spark):
     assert found == {1: "A & B\nOne two three four\nFive", 2: "", 3: ""} | {i: f"Story {i}" for i in range(10, 16)}
 
 
+def test_main_text_leaves_out_what_a_host_repeats_inside_articles(spark):
+    page = "<body><article><p>Story {0}</p>{1}<p>End {0}</p></article>"
+    offer = "<div class=x7>Offers of the week</div>"
+    rows = [(i, "http://a.org/", page.format(i, offer if i % 2 else "")) for i in range(12)]
+    rows += [(i, "http://b.org/", "<body><p>The same</p><p>page</p>") for i in range(20, 26)]
+    rows += [(i, "http://c.org/", f"<body><nav>{i}</nav><article id=p1><p>The same article</p></article>") for i in range(30, 36)]
+    found = {r["page_id"]: r["text"] for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Story {i}\nEnd {i}" for i in range(12)} | {i: "The same\npage" for i in range(20, 26)} | {i: "The same article" for i in range(30, 36)}
+
+
 def test_main_text_keeps_articles_in_elements_named_like_asides(spark):
     article = "<article><p>Long story</p><section id=related-work><p>Others</p></section><div class=search-history><p>Past</p></div><div class=related><p>More!</p></div></article>"
     pages = [
