@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from shelfmark.llm.tables import BROADCAST_ROWS, lower_ascii, written
 
 DAMPING = 0.85
+#: Rounds between two looks at how far the scores have settled, and the summed change at which they have.
 ROUNDS = 8
+TOLERANCE = 1e-9
 #: Share of distrust in a host's score from which the host is blocked.
 BLOCK_FROM = 0.5
 
@@ -67,18 +69,29 @@ def host_links(pages: DataFrame) -> DataFrame:
     return every.filter("source != target AND source != '' AND target != ''").groupBy("source", "target").agg(F.count(F.lit(1)).alias("weight"))
 
 
-def spread(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Personalised PageRank: (kind, host, score) from ``seeds`` (kind, host, weight) over ``links`` (kind, source, target, weight)."""
+def spread(seeds: DataFrame, links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """Personalised PageRank: (kind, host, score) from ``seeds`` (kind, host, weight) over ``links`` (kind, source, target, weight).
+
+    Ends when ``ROUNDS`` rounds change all scores together by less than
+    ``tolerance`` and reach no further host.
+    """
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     start = written(seeds.join(F.broadcast(total), "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("score")), "trust-seeds")
     out = written(links.groupBy("kind", "source").agg(F.sum("weight").alias("out")), "trust-degrees")
     shares = written(links.join(out, ["kind", "source"]).select("kind", F.col("source").alias("host"), "target", (F.col("weight") / F.col("out")).alias("share")), "trust-links")
+    kept = start.withColumn("score", F.col("score") * (1 - DAMPING))
     scores = start
-    for _ in range(rounds):
-        moved = scores.join(shares, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"))
-        kept = start.withColumn("score", F.col("score") * (1 - DAMPING))
-        scores = written(moved.union(kept).groupBy("kind", "host").agg(F.sum("score").alias("score")), "trust-scores")
-    return scores
+    while True:
+        later = scores
+        for _ in range(ROUNDS):
+            moved = later.join(shares, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"))
+            later = moved.union(kept).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        later = written(later, "trust-scores")
+        both = later.union(scores.withColumn("score", -F.col("score"))).groupBy("kind", "host").agg(F.sum("score").alias("change"), F.count(F.lit(1)).alias("n"))
+        moved = both.agg(F.coalesce(F.sum(F.abs("change")), F.lit(0.0)).alias("change"), F.count_if(F.col("n") == 1).alias("reached")).first()
+        scores = later
+        if moved["change"] < tolerance and not moved["reached"]:
+            return scores
 
 
 def judge(pages: DataFrame, rules: DataFrame) -> DataFrame:

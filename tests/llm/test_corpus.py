@@ -213,6 +213,18 @@ def test_url_rules_and_trust(spark):
     }
 
 
+def test_trust_spreads_until_it_settles(spark):
+    chain = [("trust", f"h{i}", f"h{i + 1}", 1) for i in range(20)] + [("trust", "h20", "h19", 1)]
+    seeds = spark.createDataFrame([("trust", "h0", 3)], "kind string, host string, weight long")
+    found = {r["host"]: r["score"] for r in host_trust.spread(seeds, spark.createDataFrame(chain, "kind string, source string, target string, weight long")).collect()}
+    # h19 and h20 pass all they get to each other: h19 = d h18 + d h20 and h20 = d h19.
+    d = host_trust.DAMPING
+    expected = {f"h{i}": (1 - d) * d**i for i in range(19)}
+    expected["h19"] = (1 - d) * d**19 / (1 - d * d)
+    expected["h20"] = d * expected["h19"]
+    assert found == pytest.approx(expected, abs=1e-9)
+
+
 def test_pipeline_stages_keep_columns(spark, tmp_path):
     import corpus_pipeline
 
