@@ -1,33 +1,19 @@
 """Benchmark decontamination: passages of documents that repeat a benchmark item.
 
-Windows as long as an item are fingerprinted with SimHash over their words.
-Fingerprints within ``RADIUS`` bits of each other are found by multi-index
-hashing: the 64 bits are cut into ``BLOCKS`` blocks, and by the pigeonhole
-principle two such fingerprints differ in at most ``RADIUS // BLOCKS`` bits of
-at least one block.  Each candidate is then verified by the exact similarity of
-its word shingles.
-
-Not every window needs a fingerprint.  A window of an item's length that
-reaches the similarity shares most of its shingles with the item, so one of
-them is hit even when only every few words a shingle is looked up
-(``tile_step``).  Windows are laid where such a tile meets an item.
+A window that reaches the similarity shares most of its word shingles with the
+item, so one of them is hit even when only every few words a shingle is looked
+up (``tile_step``).  A window as long as the item is laid where such a tile
+meets it, and is compared with that item by the exact similarity of all their
+shingles.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.tables import BROADCAST_ROWS, semi_join, words, written
 
-#: Hamming radius within which every pair of fingerprints is found.  Windows that share 8 of 9
-#: shingles with an item differ from it in about 5 bits, rarely in more than 9.
-RADIUS = 14
-BLOCKS = 5
-BITS = 64
-
 
 def shingle_hashes(tokens: Column, size: int, step: Column | int = 1) -> Column:
     """Hashes of the ``size``-word shingles starting at every ``step``-th word; a shorter text is one shingle."""
@@ -38,42 +24,6 @@ def shingle_hashes(tokens: Column, size: int, step: Column | int = 1) -> Column:
     )
 
 
-def simhash(tokens: Column) -> Column:
-    """64-bit SimHash of an array of words; a word counts as often as it occurs."""
-    hashes = F.transform(tokens, lambda w: F.xxhash64(w))
-
-    def bit(acc: Column, i: Column) -> Column:
-        ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, i).cast("int"))
-        return acc.bitwiseOR(F.when(ones * 2 > F.size(tokens), F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(BITS - 1)), F.lit(0).cast("long"), bit)
-
-
-def _blocks(fingerprint: Column) -> list[Column]:
-    """The bits of each block, as numbers."""
-    edges = [BITS * b // BLOCKS for b in range(BLOCKS + 1)]
-    return [
-        F.shiftrightunsigned(fingerprint, low).bitwiseAND(F.lit((1 << (high - low)) - 1))
-        for low, high in zip(edges, edges[1:])
-    ]
-
-
-def _neighbours(bits: int, radius: int) -> list[int]:
-    """Every pattern of at most ``radius`` set bits out of ``bits``."""
-    return [sum(1 << i for i in chosen) for r in range(radius + 1) for chosen in combinations(range(bits), r)]
-
-
-def _block_probes(block: int, bits: Column) -> Column:
-    width = BITS * (block + 1) // BLOCKS - BITS * block // BLOCKS
-    flips = F.array(*[F.lit(x).cast("long") for x in _neighbours(width, RADIUS // BLOCKS)])
-    return F.transform(flips, lambda x: F.struct(F.lit(block).alias("block"), bits.bitwiseXOR(x).alias("bits")))
-
-
-def _probes(fingerprint: Column) -> Column:
-    """Every (block, bits) that a fingerprint within RADIUS may show in one of its blocks."""
-    return F.flatten(F.array(*[_block_probes(b, bits) for b, bits in enumerate(_blocks(fingerprint))]))
-
-
 def weighted_jaccard(a: Column, b: Column) -> Column:
     """Jaccard similarity of two arrays as multisets: an element weighs as often as it occurs."""
     times = lambda xs, x: F.size(F.filter(xs, lambda y: y == x))
@@ -105,17 +55,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, similari
     Repeated items each match under their own item_id; repeated documents each
     appear, as one row per doc_id.  Other columns are ignored.
     """
-    items = written(
+    named = written(
         benchmark.select("item_id", words(F.col("text")).alias("tokens"))
         .withColumn("n_words", F.size("tokens"))
         .filter("n_words > 0")
         .distinct()
-        .withColumn("shingles", shingle_hashes(F.col("tokens"), shingle)),
+        .withColumn("shingles", shingle_hashes(F.col("tokens"), shingle))
+        .withColumn("item", F.xxhash64("shingles", "n_words")),
         "benchmark-items",
     )
+    # Items with the same shingles are compared once.
+    items = written(named.select("item", "n_words", "shingles").dropDuplicates(["item"]), "benchmark-texts")
     step = tile_step(items, shingle, similarity)
     anchors = written(
-        items.select(F.posexplode("shingles").alias("at", "hash"), "n_words").distinct(), "benchmark-shingles"
+        items.select(F.posexplode("shingles").alias("at", "hash"), "n_words", "item"), "benchmark-shingles"
     )
     if anchors.count() <= BROADCAST_ROWS:
         anchors = F.broadcast(anchors)
@@ -126,7 +79,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, similari
     places = written(
         tiles.join(anchors, "hash")
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct(start.alias("word_start"), "n_words")).alias("places")),
+        .agg(F.collect_set(F.struct(start.alias("word_start"), "n_words", "item")).alias("places")),
         "leak-places",
     )
 
@@ -134,21 +87,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, similari
     windows = (
         found.select("doc_id", words(F.col("text")).alias("tokens"))
         .join(places.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
-        .select("doc_id", F.explode(F.transform("places", lambda p: F.struct(p["word_start"].alias("word_start"), p["n_words"].alias("n_words"), F.slice("tokens", p["word_start"], p["n_words"]).alias("tokens")))).alias("w"))
+        .select("doc_id", F.explode(F.transform("places", lambda p: F.struct(p["word_start"].alias("word_start"), p["n_words"].alias("n_words"), p["item"].alias("item"), F.slice("tokens", p["word_start"], p["n_words"]).alias("tokens")))).alias("w"))
         .select("doc_id", "w.*")
     )
     windows = written(
-        windows.select("doc_id", "word_start", "n_words", simhash(F.col("tokens")).alias("print"), shingle_hashes(F.col("tokens"), shingle).alias("shingles")),
+        windows.select("doc_id", "word_start", "n_words", "item", shingle_hashes(F.col("tokens"), shingle).alias("shingles")),
         "leak-windows",
     )
-    prints = items.select("item_id", "n_words", simhash(F.col("tokens")).alias("item_print"), F.col("shingles").alias("item_shingles"))
-    probes = written(prints.select("*", F.explode(_probes(F.col("item_print"))).alias("_probe")).select("item_id", "n_words", "item_print", "item_shingles", "_probe.*"), "benchmark-probes")
-    keyed = windows.select("*", F.posexplode(F.array(*_blocks(F.col("print")))).alias("block", "bits"))
-    near = keyed.join(probes, ["n_words", "block", "bits"]).filter(
-        F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    )
-    scored = near.withColumn("similarity", weighted_jaccard(F.col("shingles"), F.col("item_shingles"))).filter(
-        F.col("similarity") >= similarity
+    texts = items.select("item", F.col("shingles").alias("item_shingles"))
+    names = named.select("item", "item_id")
+    if names.count() <= BROADCAST_ROWS // 10:
+        texts, names = F.broadcast(texts), F.broadcast(names)
+    scored = (
+        windows.join(texts, "item")
+        .withColumn("similarity", weighted_jaccard(F.col("shingles"), F.col("item_shingles")))
+        .filter(F.col("similarity") >= similarity)
+        .join(names, "item")
     )
     best = F.struct("similarity", -F.col("word_start"))
     return (

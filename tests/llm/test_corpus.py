@@ -114,6 +114,19 @@ def test_leaks_are_found_and_clean_documents_are_not(spark):
     assert {(r["doc_id"], r["item_id"], r["word_start"]) for r in leaks} == {(1, 1, 51), (2, 2, 1), (6, 3, 1)}
 
 
+def test_leaks_without_their_first_or_last_words_are_found(spark):
+    items = {i: random.Random(i).choices(prose(1000 + i, 40), k=59 + i % 3 * 70) for i in range(150)}
+    rows, expected = [], set()
+    for i, ws in items.items():
+        missing = (len(ws) - 4) // 10  # of n shingles, n - k of n + k stay: at least 0.8
+        for doc_id, part in ((i, ws[missing:]), (1000 + i, ws[:-missing])):
+            rows.append((doc_id, " ".join(prose(2000 + i, 90) + part + prose(3000 + i, 90))))
+            expected.add((doc_id, i))
+    benchmark = spark.createDataFrame([(i, " ".join(ws)) for i, ws in items.items()], "item_id long, text string")
+    leaks = decontamination.find_leaks(spark.createDataFrame(rows, TEXT), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in leaks} == expected
+
+
 def test_personal_data(spark):
     # Made-up contacts for the test.
     text = "é a@b.c_d@e.f 1.2.3.4 999.1.1.1 x 4111 1111 1111 1111 +49 (30) 1234567 call (555) 123-4567"
