@@ -111,25 +111,16 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, max_epochs: float = 3
     )
 
 
-def _first_words(text: Column, n: Column) -> Column:
-    """The first ``n`` words of ``text`` with the white space around them."""
-    parts = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    return F.array_join(F.slice(parts, 1, n.cast("int") + text.rlike(rf"^{GAP}").cast("int")), "")
-
-
 def repeat_documents(docs: DataFrame, taken: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: a row per repetition, with the columns of ``docs``.
 
-    ``taken`` is the result of ``mix``.  The fractional repetition of a
-    document holds its first words; documents of which nothing is taken are
-    left out, and rows that share a doc_id are repeated alike.
+    ``taken`` is the result of ``mix``.  Documents stay whole: one that the mix
+    takes in part is repeated once more if that comes closer to the target than
+    leaving it.  Documents of which nothing is taken are left out, and rows that
+    share a doc_id are repeated alike.
     """
     part = F.col("taken") - F.col("copies") * F.col("size")
-    plan = taken.filter("taken > 0").dropDuplicates(["doc_id"]).select(
-        F.col("doc_id").alias("_mix_id"), F.col("copies").alias("_mix_copies"), part.alias("_mix_part"), F.col("size").alias("_mix_size")
-    )
-    repeats = F.sequence(F.lit(1), F.col("_mix_copies") + F.when(F.col("_mix_part") > 0, 1).otherwise(0))
-    rows = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_mix_id"])).withColumn("_mix_copy", F.explode(repeats))
-    cut = (F.col("_mix_copy") > F.col("_mix_copies")) & (F.col("_mix_part") < F.col("_mix_size"))
-    text = F.when(cut, _first_words(F.col("text"), F.col("_mix_part"))).otherwise(F.col("text"))
-    return rows.withColumn("text", text).select(*docs.columns)
+    times = F.col("copies") + F.when(part * 2 > F.col("size"), 1).otherwise(0)
+    plan = taken.filter("taken > 0").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_mix_id"), times.alias("_mix_times")).filter("_mix_times > 0")
+    rows = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_mix_id"]))
+    return rows.withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_times").cast("int")))).select(*docs.columns)

@@ -56,7 +56,9 @@ def test_mix_meets_targets_and_caps(spark):
     assert all(r["taken"] <= 3 * r["size"] for r in mix)
     out = mixing.repeat_documents(docs, mixing.mix(docs))
     assert out.columns == docs.columns
-    assert sum(len(r["text"].split()) for r in out.collect()) == 202
+    # Documents stay whole: 98 words of a and of null are closest to 100.
+    texts = [r["text"] for r in out.collect()]
+    assert set(texts) == {r[2] for r in rows if r[2]} and sum(len(t.split()) for t in texts) == 206
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
