@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,7 +118,7 @@ def test_leaks_are_found_and_clean_documents_are_not(spark):
 
 
 def test_leaks_without_their_first_or_last_words_are_found(spark):
-    items = {i: random.Random(i).choices(prose(1000 + i, 40), k=59 + i % 3 * 70) for i in range(150)}
+    items = {i: prose(1000 + i, 59 + i % 3 * 70) for i in range(150)}
     rows, expected = [], set()
     for i, ws in items.items():
         missing = (len(ws) - 4) // 10  # of n shingles, n - k of n + k stay: at least 0.8
@@ -204,6 +205,24 @@ def test_licenses(spark):
     assert {(r["doc_id"], r["start"], r["end"], r["license"], r["n_different"]) for r in found} == {(1, 4, 51, "Apache-2.0", 0), (4, 0, 25, "CC-BY-4.0", 0)}
 
 
+def test_licenses_across_lines_and_in_long_ones(spark):
+    full = {}
+    for name, wording in licenses.WORDINGS:
+        full[name] = max(full.get(name, ""), wording, key=len)
+    wrapped = {i: (name, "# " + "\n# ".join(textwrap.wrap(wording, 60))) for i, (name, wording) in enumerate(full.items())}
+    rows = [(i, f"{' '.join(prose(i, 50))}\n{notice}\nimport x") for i, (_, notice) in wrapped.items()]
+    apache, mit = "Licensed under the Apache License, Version 2.0.", "Released under the MIT License."
+    long_line = " ".join(prose(77, 20_000))
+    rows += [(100, f"{long_line} {apache} {long_line}"), (101, f"{apache} {mit} {mit}"), (102, "." * 200_000 + " license")]
+    numbered = full["BSD-3-Clause"].replace("Redistributions of", "1. Redistributions of").replace("Redistributions in", "2. Redistributions in").replace("Neither", "3. Neither")
+    rows += [(103, numbered), (104, "Released under the license. Licensed under CC BY-XY 4.0.")]
+    found = [tuple(r) for r in licenses.find_licenses(spark.createDataFrame(rows, TEXT)).drop("saved").collect()]
+    texts = dict(rows)
+    expected = [(i, name, notice[2:].rstrip(">/."), 0) for i, (name, notice) in wrapped.items()]
+    expected += [(100, "Apache-2.0", apache[:-1], 0), (101, "Apache-2.0", apache[:-1], 0)] + [(101, "MIT", mit[:-1], 0)] * 2 + [(103, "BSD-3-Clause", numbered[:-1], 3)]
+    assert sorted((i, name, texts[i][a:b].rstrip(">/."), n) for i, a, b, name, n in found) == sorted(expected)
+
+
 def test_url_rules_and_trust(spark):
     rules = spark.createDataFrame([("good.org", "/", "allow"), ("bad.com", "/", "block"), ("good.org", "/x", "block")], "host string, path string, verdict string")
     link = lambda host: f'<a href="https://{host}/p">'
