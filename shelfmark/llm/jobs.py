@@ -5,18 +5,22 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmark.llm import (
     decontamination,
     exact_dedup,
+    fill_in_middle,
     host_trust,
     language,
+    lexical_search,
     licenses,
     main_text,
     mixing,
     near_duplicates,
     personal_data,
     token_counts,
+    vector_search,
 )
 
 #: URL rules by host and path: what is allowed or blocked without a look at links.
@@ -28,6 +32,8 @@ URL_RULES = [
     ("com", "/de/", "block"),
 ]
 VOCABULARY = "byte_bpe_50k.json"
+#: How much nearer than proven a group of vectors must be to be searched; 1 misses nothing, 2 found 99.9% of the nearest.
+NEAREST_FACTOR = 2.0
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -84,3 +90,29 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with the one that stays of all that have its text."""
     return exact_dedup.exact_copies(spark, _table(spark, source_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that share the most telling terms with each benchmark item."""
+    return lexical_search.search(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, among all."""
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    queries = vectors.filter("vec_id % 20 = 0").select(F.col("vec_id").alias("query_id"), "vector")
+    return vector_search.nearest(vectors, queries, factor=NEAREST_FACTOR)
+
+
+def fill_in_middle_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every document is rearranged around its middle, with digests of the result and of the text rebuilt from it."""
+    out = fill_in_middle.rearrange(_table(spark, source_dir, "documents"))
+    return out.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
