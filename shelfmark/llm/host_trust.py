@@ -17,6 +17,8 @@ DAMPING = 0.85
 #: Rounds between two looks at how far the scores have settled, and the summed change at which they have.
 ROUNDS = 8
 TOLERANCE = 1e-9
+#: Links that one task follows; a round uses no more tasks than its links need, as each leaves files behind.
+TASK_LINKS = 1_000_000
 #: Share of distrust in a host's score from which the host is blocked.
 BLOCK_FROM = 0.5
 
@@ -73,24 +75,26 @@ def spread(seeds: DataFrame, links: DataFrame, tolerance: float = TOLERANCE) ->
     """Personalised PageRank: (kind, host, score) from ``seeds`` (kind, host, weight) over ``links`` (kind, source, target, weight).
 
     Ends when ``ROUNDS`` rounds change all scores together by less than
-    ``tolerance`` and reach no further host.
+    ``tolerance``.  Hosts so far from every seed that their score would be
+    smaller still may get none.
     """
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     start = written(seeds.join(F.broadcast(total), "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("score")), "trust-seeds")
     out = written(links.groupBy("kind", "source").agg(F.sum("weight").alias("out")), "trust-degrees")
     shares = written(links.join(out, ["kind", "source"]).select("kind", F.col("source").alias("host"), "target", (F.col("weight") / F.col("out")).alias("share")), "trust-links")
+    tasks = 1 + shares.count() // TASK_LINKS
     kept = start.withColumn("score", F.col("score") * (1 - DAMPING))
     scores = start
     while True:
         later = scores
         for _ in range(ROUNDS):
             moved = later.join(shares, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"))
-            later = moved.union(kept).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+            later = moved.union(kept).groupBy("kind", "host").agg(F.sum("score").alias("score")).coalesce(tasks)
         later = written(later, "trust-scores")
-        both = later.union(scores.withColumn("score", -F.col("score"))).groupBy("kind", "host").agg(F.sum("score").alias("change"), F.count(F.lit(1)).alias("n"))
-        moved = both.agg(F.coalesce(F.sum(F.abs("change")), F.lit(0.0)).alias("change"), F.count_if(F.col("n") == 1).alias("reached")).first()
+        both = later.union(scores.withColumn("score", -F.col("score"))).groupBy("kind", "host").agg(F.sum("score").alias("change"))
+        moved = both.agg(F.coalesce(F.sum(F.abs("change")), F.lit(0.0))).first()[0]
         scores = later
-        if moved["change"] < tolerance and not moved["reached"]:
+        if moved < tolerance:
             return scores
 
 
@@ -110,6 +114,6 @@ def judge(pages: DataFrame, rules: DataFrame) -> DataFrame:
     links = written(host_links(pages.select(host_of(F.col("url")).alias("host"), "html")), "host-links")
     both_ways = links.select(F.lit("trust").alias("kind"), "source", "target", "weight").union(links.select(F.lit("distrust"), "target", "source", "weight"))
     scores = spread(seeds, both_ways).groupBy("host").agg(*[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")])
-    hosts = written(scores.select("host", (F.col("distrust") / (F.col("trust") + F.col("distrust"))).alias("distrust")), "host-distrust")
+    hosts = written(scores.select("host", F.try_divide("distrust", F.col("trust") + F.col("distrust")).alias("distrust")), "host-distrust")
     by_host = F.when(F.col("distrust") >= BLOCK_FROM, "block").otherwise("allow")
     return judged.join(hosts, "host", "left").select("page_id", "host", "path", "rule", F.coalesce("verdict", by_host).alias("verdict"), "distrust")

@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm.components import connected_components
@@ -29,16 +29,23 @@ from shelfmark.llm.tables import BROADCAST_ROWS, semi_join, written
 
 #: This many of the most frequent shingles go last in the order.  Any order is exact; this one keeps
 #: passages that many documents share out of the prefixes.
-FREQUENT = 65_536
+FREQUENT = 131_072
 #: Least bits per shingle of the parity sketch that rules pairs out before their sets are fetched.
 SKETCH_BITS = 2
 #: Rounds in which each document is compared with one that shares a shingle, before all others are.
 STAR_ROUNDS = 1
+#: Of the shingles that two documents share in a row, only one in about this many makes a pair.
+LOOK_BACK = 4
 
 
 def _repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that several documents of this task hold, with how many do."""
-    pending, held = [], 0
+    """Shingles that several documents of this task hold, with how many do.
+
+    Documents with the same smallest shingle are mostly copies and count once.
+    What copies share tells them from the rest; what different documents share
+    is what makes long lists.
+    """
+    pending, held, seen = [], 0, set()
     known = np.empty(0, np.uint64), np.empty(0, np.int64)
 
     def merge(known, pending):
@@ -49,6 +56,9 @@ def _repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
     for batch in batches:
         for shingles in shingle_sets(batch.column(0)):
+            if not len(shingles) or int(shingles[0]) in seen:
+                continue
+            seen.add(int(shingles[0]))
             pending.append(shingles)
             held += len(shingles)
             if held > 4_000_000:
@@ -177,7 +187,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     grouped = nodes.join(groups, "group_key").select("leader", "node", "members", F.col("n_shingles").cast("int").alias("n"))
     hits = written(
         postings.join(shared, "token").join(grouped, "leader").select("token", "node", "at", "n")
-        .union(grouped.filter("members > 1").select(F.xxhash64(F.lit("group"), "leader"), "node", F.lit(0), "n")),
+        .union(grouped.filter("members > 1").select(F.xxhash64(F.lit("group"), "leader"), "node", F.lit(-1), "n")),
         "shingle-hits",
     )
 
@@ -204,9 +214,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
             offered = placed.join(open_lists.select("token", "one.*"), "token").filter((F.col("component") != F.col("of")) & enough)
             pairs = offered.groupBy("node").agg(F.min(F.struct("rare", "draw", "a")).alias("one")).select("one.a", F.col("node").alias("b"))
         else:
-            rest = written(placed.join(open_lists.select("token"), "token"), "open-hits")
-            mate = rest.select("token", F.col("node").alias("b"), F.col("component").alias("other"), F.col("at").alias("at_other"), F.col("n").alias("n_other"))
-            joined = (rest["token"] == mate["token"]) & (F.col("component") < F.col("other")) & enough
+            # Documents that share many shingles would meet at each.  They meet where none of the last few is common,
+            # which holds at their first common one, as all prefixes follow one order.
+            back = Window.partitionBy("node").orderBy("at").rowsBetween(-LOOK_BACK, -1)
+            rest = written(placed.join(open_lists.select("token"), "token").withColumn("last", F.collect_list("token").over(back)), "open-hits")
+            mate = rest.select("token", F.col("node").alias("b"), F.col("component").alias("other"), F.col("at").alias("at_other"), F.col("n").alias("n_other"), F.col("last").alias("last_other"))
+            joined = (rest["token"] == mate["token"]) & (F.col("component") < F.col("other")) & enough & ~F.arrays_overlap("last", "last_other")
             pairs = rest.join(mate, joined).select(F.col("node").alias("a"), "b")
         links = _linked(written(pairs.distinct(), "candidate-pairs"), sketches, docs, percent)
         ends = labels.select(F.col("node").alias("a"), F.col("component").alias("ca")), labels.select(F.col("node").alias("b"), F.col("component").alias("cb"))

@@ -67,7 +67,8 @@ def _matches(text: Column, name: str) -> Column:
         found,
         lambda gap, match: F.struct(F.lit(name).alias("search"), F.length(gap).alias("gap"), F.substring(gap, -CONTEXT, CONTEXT).alias("before"), match.alias("match")),
     )
-    return F.when(text.rlike(needed), rows).otherwise(F.slice(rows, 1, 0))
+    nothing = F.array().cast("array<struct<search:string,gap:int,before:string,match:string>>")
+    return F.when(text.rlike(needed), rows).otherwise(nothing)
 
 
 def _luhn(digits: Column) -> Column:

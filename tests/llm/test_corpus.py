@@ -55,7 +55,7 @@ def test_mix_meets_targets_and_caps(spark):
     taken = {s: sum(r["taken"] for r in mix if r["source"] == s) for s in targets}
     assert taken == {"a": 98, "b": 6, "c": 0, None: 98}
     assert all(r["taken"] <= 3 * r["size"] for r in mix)
-    out = mixing.repeat_documents(docs, mixing.mix(docs))
+    out = mixing.repeat_documents(docs)
     assert out.columns == docs.columns
     # Documents stay whole: 98 words of a and of null are closest to 100.
     texts = [r["text"] for r in out.collect()]
