@@ -53,7 +53,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeat or sample the documents so that each source gets its share of words."""
-    return mixing.repeat_documents(docs, written(mixing.mix(docs), "source-mix"))
+    return mixing.repeat_documents(docs)
 
 
 STAGES = [
