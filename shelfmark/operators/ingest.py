@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.text import collapse_ws, parse_year, trim_ws
+from shelfmark.functions.text import canonicalize_booktitle, collapse_ws, parse_year, trim_ws
 
 #: Column widths of the cleaned article fields.
 TITLE_WIDTH = 500
@@ -47,13 +47,13 @@ def stage_publications(raw: DataFrame, venue: str) -> DataFrame:
     )
 
 
-def valid_articles(staged: DataFrame, venue: str) -> DataFrame:
-    """Rows that pass validation, with widths cut and the year parsed.
+def cleaned_articles(staged: DataFrame, venue: str) -> DataFrame:
+    """Every row, rejected ones too, with widths cut and the year parsed.
 
-    Columns: record_no, source_id, author, ``venue``, title, year, pages, url.
-    Repeated raw rows stay separate rows.
+    Columns: record_no, source_id, author, ``venue``, title, year, pages, url,
+    reason.  Repeated raw rows stay separate rows.
     """
-    return staged.filter(F.col("reason").isNull()).select(
+    return staged.select(
         "record_no",
         "source_id",
         "author",
@@ -62,9 +62,15 @@ def valid_articles(staged: DataFrame, venue: str) -> DataFrame:
         parse_year(F.col("year_text")).alias("year"),
         F.substring("pages", 1, PAGES_WIDTH).alias("pages"),
         F.substring("url", 1, URL_WIDTH).alias("url"),
+        "reason",
     )
 
 
+def valid_articles(staged: DataFrame, venue: str) -> DataFrame:
+    """The rows of ``cleaned_articles`` that pass validation, without the reason."""
+    return cleaned_articles(staged.filter(F.col("reason").isNull()), venue).drop("reason")
+
+
 def raw_row_json(venue: str) -> F.Column:
     """The quarantined record as JSON: id, venue, title, year, pages, url
     (trimmed, uncut; NULL kept as JSON null; author left out)."""
@@ -107,6 +113,13 @@ def empty_canonical_rejections(
     )
 
 
+def mark_unnamed_conferences(staged: DataFrame) -> DataFrame:
+    """``staged`` conference rows, also rejected when their booktitle has an empty canonical form."""
+    booktitles = staged.filter(F.col("reason").isNull()).select("booktitle").distinct()
+    unnamed = booktitles.filter(canonicalize_booktitle(F.col("booktitle")) == "").withColumn("_unnamed", F.lit("empty_canonical_booktitle"))
+    return staged.join(unnamed, "booktitle", "left").withColumn("reason", F.coalesce("reason", "_unnamed")).drop("_unnamed")
+
+
 def rejection_log(
     journal_staged: DataFrame,
     conference_staged: DataFrame,

@@ -87,28 +87,6 @@ def with_file_order(df: DataFrame, column: str = "record_no") -> DataFrame:
     )
 
 
-def with_text_order(df: DataFrame, column: str = "record_no") -> DataFrame:
-    """Add the 1-based position of each row in its table of text files.
-
-    Text has no stored row index.  A task reads each block of a file in order,
-    so rows are numbered as they are read, and the blocks before them are
-    counted in.  The rows are checkpointed first, so that both steps see one
-    numbering.  The table of blocks has one row per block of 128 MB or so.
-    """
-    checkpoint_dir(df.sparkSession)
-    read = df.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_at"),
-    ).checkpoint(eager=True)
-    blocks = read.groupBy("_file", "_block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.select("_file", "_block", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
-    numbered = read.join(starts, ["_file", "_block"]).withColumn(column, F.col("_at") + F.col("_shift") + F.lit(1))
-    return numbered.drop("_file", "_block", "_at", "_shift")
-
-
 def cluster_by(df: DataFrame, *keys: str) -> DataFrame:
     """``df`` range-partitioned on ``keys`` and sorted inside each partition.
 

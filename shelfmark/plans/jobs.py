@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions import text
 from shelfmark.operators import aggregates as agg
-from shelfmark.operators import ingest, matching, quality, star
+from shelfmark.operators import collaboration, ingest, matching, quality, star
 from shelfmark.operators.paging import Paging
 from shelfmark.operators.timeseries import bucket_years as bucket_series
 from shelfmark.operators.timeseries import partial_last_years
@@ -27,7 +27,7 @@ from shelfmark.plans import refresh
 from shelfmark.plans.warehouse import Warehouse
 from shelfmark.session import work_dir
 from shelfmark.sources import exchange
-from shelfmark.sources.raw import RawSources
+from shelfmark.sources.raw import RawSources, read_publications
 
 
 def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -71,6 +71,27 @@ def ingest_conference_papers(spark: SparkSession, source_dir: str, sample_rows:
     return _ingest(raw, "booktitle", "conference_papers")
 
 
+def ingest_delimited_dumps(spark: SparkSession, journal_path: str, conference_path: str) -> DataFrame:
+    """Read both publication dumps from delimited text, and write the accepted and the rejected records apart.
+
+    Returns every record, cleaned, with source_file, record_no, venue and the
+    reason if it was rejected.
+    """
+    out, every = _new_tables(spark, "ingest"), None
+    for name, venue, path in (("journal_articles", "journal", journal_path), ("conference_papers", "booktitle", conference_path)):
+        staged = out.write(ingest.stage_publications(read_publications(spark, path, venue, fmt="csv"), venue), f"staged_{name}")
+        if venue == "booktitle":
+            staged = ingest.mark_unnamed_conferences(staged)
+        rejected = ingest.rejections(staged, venue, name)
+        out.write(rejected, f"rejected_{name}")
+        out.write(ingest.valid_articles(staged, venue), name)
+        rows = ingest.cleaned_articles(staged, venue).select(
+            F.lit(name).alias("source_file"), "record_no", "reason", "source_id", "author", F.col(venue).alias("venue"), "title", "year", "pages", "url"
+        )
+        every = rows if every is None else every.unionByName(rows)
+    return every
+
+
 def rejection_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quarantine of both dumps."""
     return warehouse(spark, source_dir).table("rejection_logs")
@@ -636,3 +657,32 @@ def field_trend_top_series(spark, source_dir, n: int = 10):
 def subject_area_heatmap(spark, source_dir):
     """Subject-area by year heatmap up to the latest complete year."""
     return charts.subject_area_heatmap(warehouse(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------
+# Collaboration
+
+
+def coauthor_network(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every pair of authors with a common article, how many they share, and since when."""
+    return collaboration.coauthor_network(warehouse(spark, source_dir))
+
+
+def collaboration_distance(spark: SparkSession, source_dir: str, author_id: int | None = None) -> DataFrame:
+    """Steps of co-authorship from one author, by default the most prolific, to every other."""
+    return collaboration.collaboration_distance(warehouse(spark, source_dir), author_id)
+
+
+def double_counted_articles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Articles that stand in the warehouse more than once, by the work they repeat."""
+    return collaboration.double_counted_articles(warehouse(spark, source_dir))
+
+
+def suggest_conference_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A research field for every conference, by where else its authors publish."""
+    return collaboration.suggest_conference_fields(warehouse(spark, source_dir))
+
+
+def emerging_title_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How common each title word is per decade, against the decade before."""
+    return collaboration.emerging_title_terms(warehouse(spark, source_dir))

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from shelfmark.operators.keys import with_file_order, with_text_order
+from shelfmark.operators.keys import with_file_order
 from shelfmark.session import list_files
+from shelfmark.sources.delimited import read_delimited
 
 PUBLICATION_COLUMNS = ["id", "author", "{venue}", "title", "year", "pages", "url"]
 
@@ -52,26 +53,16 @@ def read_table(
 ) -> DataFrame:
     """Read one raw table with its declared schema and add ``record_no``.
 
-    ``fmt`` is ``'parquet'`` or ``'csv'`` (header row, ``"`` quoting,
-    ``sep`` delimiter, bad values tolerated).  ``sample_rows`` keeps only the
+    ``fmt`` is ``'parquet'`` or ``'csv'`` (see ``read_delimited``; numbers that
+    can't be read are NULL).  ``sample_rows`` keeps only the
     first N rows in table order.
     """
-    schema = _string_schema(columns, longs)
     if fmt == "parquet":
-        df = spark.read.schema(schema).parquet(path)
+        df = with_file_order(spark.read.schema(_string_schema(columns, longs)).parquet(path).select(*columns))
     elif fmt == "csv":
-        df = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("sep", sep)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .csv(path)
-        )
+        df = read_delimited(spark, path, columns, sep).withColumns({c: F.col(c).try_cast("long") for c in longs})
     else:
         raise ValueError(f"unknown format {fmt!r}")
-    df = with_file_order(df.select(*columns)) if fmt == "parquet" else with_text_order(df.select(*columns))
     if sample_rows is not None:
         if sample_rows < 0:
             raise ValueError("sample_rows must be >= 0")
