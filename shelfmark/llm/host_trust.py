@@ -8,10 +8,15 @@ host that gathers more distrust than trust is blocked.
 
 from __future__ import annotations
 
+import os
+import uuid
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.tables import BROADCAST_ROWS, lower_ascii, written
+from shelfmark.llm.tables import BROADCAST_ROWS, delete_folder, lower_ascii, written
+from shelfmark.session import work_dir
 
 DAMPING = 0.85
 #: Rounds between two looks at how far the scores have settled, and the summed change at which they have.
@@ -84,18 +89,27 @@ def spread(seeds: DataFrame, links: DataFrame, tolerance: float = TOLERANCE) ->
     shares = written(links.join(out, ["kind", "source"]).select("kind", F.col("source").alias("host"), "target", (F.col("weight") / F.col("out")).alias("share")), "trust-links")
     tasks = 1 + shares.count() // TASK_LINKS
     kept = start.withColumn("score", F.col("score") * (1 - DAMPING))
-    scores = start
-    while True:
-        later = scores
-        for _ in range(ROUNDS):
-            moved = later.join(shares, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"))
-            later = moved.union(kept).groupBy("kind", "host").agg(F.sum("score").alias("score")).coalesce(tasks)
-        later = written(later, "trust-scores")
-        both = later.union(scores.withColumn("score", -F.col("score"))).groupBy("kind", "host").agg(F.sum("score").alias("change"))
-        moved = both.agg(F.coalesce(F.sum(F.abs("change")), F.lit(0.0))).first()[0]
-        scores = later
-        if moved < tolerance:
-            return scores
+    # Every round is a small job that reads what the last one wrote; tables are deleted once no later round needs them.
+    folder = work_dir(seeds.sparkSession, f"trust-scores-{uuid.uuid4().hex}")
+
+    def stored(scores: DataFrame, turn: int) -> DataFrame:
+        path = os.path.join(folder, str(turn))
+        scores.write.parquet(path)
+        return seeds.sparkSession.read.schema(scores.schema).parquet(path)
+
+    scores = looked_at = stored(start, 0)
+    for turn in count(1):
+        moved = scores.join(shares, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"))
+        scores = stored(moved.union(kept).groupBy("kind", "host").agg(F.sum("score").alias("score")).coalesce(tasks), turn)
+        if (turn - 1) % ROUNDS:
+            delete_folder(seeds.sparkSession, os.path.join(folder, str(turn - 1)))
+        if turn % ROUNDS == 0:
+            both = scores.union(looked_at.withColumn("score", -F.col("score"))).groupBy("kind", "host").agg(F.sum("score").alias("change"))
+            change = both.agg(F.coalesce(F.sum(F.abs("change")), F.lit(0.0))).first()[0]
+            delete_folder(seeds.sparkSession, os.path.join(folder, str(turn - ROUNDS)))
+            looked_at = scores
+            if change < tolerance:
+                return scores
 
 
 def judge(pages: DataFrame, rules: DataFrame) -> DataFrame:
