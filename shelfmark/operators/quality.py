@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import ratio
+from shelfmark.operators.aggregates import corpus_totals
 
 NINE_TABLES = [
     "lookup_field_of_research_categories",
@@ -152,3 +153,43 @@ def enforce_unique_keys(tables) -> DataFrame:
             for dim, table, id_col, name_col in UNIQUE_NAMES
         ]
     )
+
+
+#: What the report calls the rows that a refresh takes out of each table.
+CLEANUP_ITEMS = {
+    "lookup_authors": "dropped_authors",
+    "lookup_journals": "dropped_journals",
+    "lookup_conferences": "dropped_conferences",
+    "bridge_journal_article_authors": "removed_journal_authorships",
+    "bridge_conference_article_authors": "removed_conference_authorships",
+}
+
+
+def audit_report(tables, removed: DataFrame) -> DataFrame:
+    """Everything this module measures on refreshed tables, as section, item, value and percent.
+
+    ``removed`` (table_name, removed_rows) says how many rows the refresh took
+    out.  Sections are row_counts, cleanup, match_rates, rejections, integrity,
+    corpus_span and cardinalities; only match_rates has a percentage.
+    """
+    named = F.create_map(*[F.lit(x) for pair in CLEANUP_ITEMS.items() for x in pair])
+    totals = corpus_totals(tables)
+    totals = totals.unpivot([], [F.col(c).cast("long").alias(c) for c in totals.columns], "item", "value")
+    parts = [
+        ("row_counts", table_row_counts(tables), "table_name", "row_count"),
+        ("cleanup", removed.filter(F.col("table_name").isin(list(CLEANUP_ITEMS))).withColumn("item", named[F.col("table_name")]), "item", "removed_rows"),
+        ("match_rates", match_rates(tables), "entity", "matched_rows"),
+        ("rejections", rejection_breakdown(tables), "reason", "rejected_rows"),
+        ("integrity", integrity_checks(tables), "check_name", "violations"),
+        ("corpus_span", totals, "item", "value"),
+        ("cardinalities", dimension_cardinalities(tables), "dimension", "distinct_values"),
+    ]
+    return _union(
+        [
+            rows.select(
+                F.lit(section).alias("section"), F.col(item).alias("item"), F.col(value).cast("long").alias("value"),
+                (F.col("match_pct") if section == "match_rates" else F.lit(None)).cast("double").alias("percent"),
+            )
+            for section, rows, item, value in parts
+        ]
+    )

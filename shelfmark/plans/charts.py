@@ -161,6 +161,30 @@ def scatter_points(
     return out
 
 
+def authors_articles_scatter(tables, x_scale: str = "linear", y_scale: str = "linear") -> DataFrame:
+    """Authors per article against articles per year of every venue, with point size and axis ranges.
+
+    Ranges are those of the venue type, taken before log axes drop points <= 0.
+    """
+    for scale in (x_scale, y_scale):
+        if scale not in ("linear", "log"):
+            raise ValueError("scale must be 'linear' or 'log'")
+    out = None
+    for kind in agg.VENUE_TYPES:
+        points = agg.venue_scatter_base(tables, kind).select(
+            F.lit(kind).alias("venue_type"), "venue_id", F.col("venue_title").alias("label"),
+            F.col("average_articles_per_year").alias("x"), F.col("average_authors_per_article_overall").alias("y"),
+            F.col("total_articles").alias("size"), F.coalesce("rank_or_quartile", F.lit(NO_GROUP)).alias("group"),
+        )
+        ranges = points.agg(*[f(c).alias(f"{c}_{f.__name__}") for c in ("x", "y", "size") for f in (F.min, F.max)])
+        ranged = append_totals(points, ranges)
+        out = ranged if out is None else out.unionByName(ranged)
+    for axis, scale in (("x", x_scale), ("y", y_scale)):
+        if scale == "log":
+            out = out.filter(F.col(axis) > 0)
+    return out
+
+
 LEADERBOARD_COLUMNS = ["year", "total_articles", "journal_articles", "conference_articles", "distinct_authors"]
 
 

@@ -9,7 +9,6 @@ parameters default to the values a dashboard would use.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions import text
 from shelfmark.operators import aggregates as agg
-from shelfmark.operators import collaboration, ingest, matching, quality, star
+from shelfmark.operators import article_search, careers, collaboration, ingest, matching, profiling, quality, same_names, star
 from shelfmark.operators.paging import Paging
 from shelfmark.operators.timeseries import bucket_years as bucket_series
 from shelfmark.operators.timeseries import partial_last_years
@@ -39,10 +38,6 @@ def _sources(spark: SparkSession, source_dir: str) -> RawSources:
     return RawSources(spark, source_dir)
 
 
-def _scratch(spark: SparkSession, wh: Warehouse, name: str) -> str:
-    return os.path.join(wh.root, "jobs", name)
-
-
 # ---------------------------------------------------------------------------
 # Raw inputs and cleaning
 
@@ -298,17 +293,14 @@ def build_conference_author_bridge(spark: SparkSession, source_dir: str) -> Data
 
 def export_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the nine tables as delimited text; returns rows written."""
-    wh = warehouse(spark, source_dir)
-    return exchange.export_tables(wh, _scratch(spark, wh, "export"))
+    return exchange.export_tables(warehouse(spark, source_dir), _new_tables(spark, "export").root)
 
 
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export, then reload the typed tables; returns rows loaded."""
-    wh = warehouse(spark, source_dir)
-    out = _scratch(spark, wh, "export")
-    exchange.export_tables(wh, out).collect()
-    target = Warehouse(spark, _scratch(spark, wh, "loaded"))
-    return exchange.load_warehouse(spark, out, target)
+    out = _new_tables(spark, "export").root
+    exchange.export_tables(warehouse(spark, source_dir), out).collect()
+    return exchange.load_warehouse(spark, out, _new_tables(spark, "loaded"))
 
 
 def materialize_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -324,12 +316,16 @@ def snapshot_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """The full refresh; returns the table row counts afterwards."""
-    src = RawSources(spark, source_dir)
-    root = work_dir(spark, "shelfmark", f"refresh-{src.fingerprint()}")
-    _final, counts, _integrity = refresh.refresh_warehouse(spark, source_dir, root)
+    _final, counts, _integrity = refresh.refresh_warehouse(spark, source_dir, _new_tables(spark, "refresh").root)
     return counts
 
 
+def warehouse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the warehouse, and write and return the full quality report on it."""
+    refreshed, _counts, _integrity = refresh.refresh_warehouse(spark, source_dir, _new_tables(spark, "refresh").root)
+    return refreshed.write(quality.audit_report(refreshed, refreshed.table("removed_rows")), "audit_report")
+
+
 def enforce_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite the dimensions without repeated names; returns the dropped rows with the kept id."""
     wh, target = warehouse(spark, source_dir), _new_tables(spark, "unique-names")
@@ -639,6 +635,11 @@ def scatter_points(spark, source_dir, x="sjr_index", y="h_index", color_by="best
     return charts.scatter_points(warehouse(spark, source_dir), x, y, color_by, x_scale, y_scale)
 
 
+def authors_articles_scatter(spark, source_dir, x_scale="linear", y_scale="linear"):
+    """Authors per article against articles per year of every venue."""
+    return charts.authors_articles_scatter(warehouse(spark, source_dir), x_scale, y_scale)
+
+
 def year_leaderboard(spark, source_dir, order_by="year", order_dir="desc"):
     """The year series sorted on a column."""
     return charts.year_leaderboard(warehouse(spark, source_dir), order_by, order_dir)
@@ -686,3 +687,46 @@ def suggest_conference_fields(spark: SparkSession, source_dir: str) -> DataFrame
 def emerging_title_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """How common each title word is per decade, against the decade before."""
     return collaboration.emerging_title_terms(warehouse(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------
+# Names, careers, titles and raw columns
+
+
+def author_search_by_fold(spark: SparkSession, source_dir: str, name_query: str | None = None) -> DataFrame:
+    """Authors by any spelling of their name, with spellings that count as one name put together."""
+    return same_names.search_author_groups(warehouse(spark, source_dir), name_query)
+
+
+def merge_journal_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write merged journals and the articles that point to them; returns the journals with their totals."""
+    wh, out = warehouse(spark, source_dir), _new_tables(spark, "merged-journals")
+    members = out.write(same_names.journal_members(wh), "journal_members")
+    journals = out.write(same_names.merged_journals(wh, members), "lookup_journals")
+    facts = out.write(same_names.merged_facts(wh, members), "fact_journal_articles")
+    return same_names.merged_journal_totals(journals, facts, wh.table("bridge_journal_article_authors"))
+
+
+def author_ranked_output(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every author's articles by journal quartile and conference rank."""
+    return careers.author_ranked_output(warehouse(spark, source_dir))
+
+
+def venue_author_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many authors of each venue and year were new, and how many came back."""
+    return careers.venue_author_turnover(warehouse(spark, source_dir))
+
+
+def search_articles(spark: SparkSession, source_dir: str, search_text: str = "robust learning of graphs", maximum_results: int = 100) -> DataFrame:
+    """The articles whose titles fit a search text best."""
+    return article_search.search_articles(warehouse(spark, source_dir), search_text, maximum_results)
+
+
+def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How full, how varied and how uniform each column of the raw tables is."""
+    src = _sources(spark, source_dir)
+    tables = {
+        "journal_articles": src.journal_articles(), "conference_papers": src.conference_papers(),
+        "journal_rankings": src.journal_rankings(), "conference_rankings": src.conference_rankings(), "research_fields": src.research_fields(),
+    }
+    return profiling.profile_columns({name: table.drop("record_no") for name, table in tables.items()})
