@@ -1,19 +1,30 @@
 """Benchmark decontamination: passages of documents that repeat a benchmark item.
 
+Windows as long as an item are fingerprinted with SimHash over their words.
+The 64 bits are cut into ``BLOCKS`` blocks.  Of two fingerprints that differ in
+at most ``RADIUS`` bits, some block differs in at most ``RADIUS // BLOCKS``, so
+looking up every block with so few bits changed finds all of them.  The exact
+similarity of all shingles then decides.
+
 A window that reaches the similarity shares most of its word shingles with the
 item, so one of them is hit even when only every few words a shingle is looked
-up (``tile_step``).  A window as long as the item is laid where such a tile
-meets it, and is compared with that item by the exact similarity of all their
-shingles.
+up (``tile_step``).  Only windows that such a tile places are fingerprinted.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.tables import BROADCAST_ROWS, semi_join, words, written
 
+BITS, BLOCKS = 64, 6
+#: Bits in which the fingerprints of item and window may differ.  Windows right at a similarity of 0.8 differ in about 8.
+RADIUS = 23
+_EDGES = [BITS * b // BLOCKS for b in range(BLOCKS + 1)]
+
 
 def shingle_hashes(tokens: Column, size: int, step: Column | int = 1) -> Column:
     """Hashes of the ``size``-word shingles starting at every ``step``-th word; a shorter text is one shingle."""
@@ -24,6 +35,48 @@ def shingle_hashes(tokens: Column, size: int, step: Column | int = 1) -> Column:
     )
 
 
+def simhash(tokens: Column) -> Column:
+    """64-bit SimHash of an array of words: each bit is that of most words' hashes, repeats counted."""
+    hashes = F.transform(tokens, lambda w: F.xxhash64(w))
+    votes = lambda i: F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, F.lit(i)).cast("int"))
+    # Numbers above 2^63 don't fit a long, so the last bit is the sign.
+    values = [F.lit((1 << i) if i < BITS - 1 else -(1 << i)).cast("long") for i in range(BITS)]
+    bits = F.array(*[F.when(votes(i) * 2 > F.size(tokens), value).otherwise(F.lit(0).cast("long")) for i, value in enumerate(values)])
+    return F.aggregate(bits, F.lit(0).cast("long"), lambda print_, bit: print_.bitwiseOR(bit))
+
+
+def blocks(fingerprint: Column) -> list[Column]:
+    """The bits of each block as a number."""
+    return [F.shiftrightunsigned(fingerprint, low).bitwiseAND(F.lit((1 << (high - low)) - 1)) for low, high in zip(_EDGES, _EDGES[1:])]
+
+
+def _block_lookups(block: int, bits: Column) -> Column:
+    width = _EDGES[block + 1] - _EDGES[block]
+    changes = [sum(1 << i for i in chosen) for n in range(RADIUS // BLOCKS + 1) for chosen in combinations(range(width), n)]
+    return F.transform(F.lit(changes).cast("array<bigint>"), lambda c: F.struct(F.lit(block).alias("block"), bits.bitwiseXOR(c).alias("bits")))
+
+
+def lookups(fingerprint: Column) -> Column:
+    """Every (block, bits) that a fingerprint within the radius shows in one of its blocks at least."""
+    return F.flatten(F.array(*[_block_lookups(block, bits) for block, bits in enumerate(blocks(fingerprint))]))
+
+
+def near_items(windows: DataFrame, prints: DataFrame) -> DataFrame:
+    """``windows`` (n_words, print, ...) with each item of that length whose fingerprint lies within the radius.
+
+    ``prints`` holds item, n_words and item_print.  Each pair comes once, from
+    the first block that finds it.
+    """
+    table = written(prints.select("*", F.explode(lookups(F.col("item_print"))).alias("_at")).select(*prints.columns, "_at.*"), "fingerprint-blocks")
+    if table.count() <= BROADCAST_ROWS:
+        table = F.broadcast(table)
+    keyed = windows.select("*", F.posexplode(F.array(*blocks(F.col("print")))).alias("block", "bits"))
+    apart = F.col("print").bitwiseXOR(F.col("item_print"))
+    finds = F.array(*[F.bit_count(b) <= RADIUS // BLOCKS for b in blocks(apart)])
+    near = (F.bit_count(apart) <= RADIUS) & (F.array_position(finds, True) == F.col("block") + 1)
+    return keyed.join(table, ["n_words", "block", "bits"]).filter(near).drop("block", "bits", "print", "item_print")
+
+
 def weighted_jaccard(a: Column, b: Column) -> Column:
     """Jaccard similarity of two arrays as multisets: an element weighs as often as it occurs."""
     times = lambda xs, x: F.size(F.filter(xs, lambda y: y == x))
@@ -65,10 +118,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, similari
         "benchmark-items",
     )
     # Items with the same shingles are compared once.
-    items = written(named.select("item", "n_words", "shingles").dropDuplicates(["item"]), "benchmark-texts")
+    items = named.dropDuplicates(["item"]).select("item", "n_words", "shingles", simhash(F.col("tokens")).alias("item_print"))
+    items = written(items, "benchmark-texts")
     step = tile_step(items, shingle, similarity)
     anchors = written(
-        items.select(F.posexplode("shingles").alias("at", "hash"), "n_words", "item"), "benchmark-shingles"
+        items.select(F.posexplode("shingles").alias("at", "hash"), "n_words").distinct(), "benchmark-shingles"
     )
     if anchors.count() <= BROADCAST_ROWS:
         anchors = F.broadcast(anchors)
@@ -79,7 +133,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, similari
     places = written(
         tiles.join(anchors, "hash")
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct(start.alias("word_start"), "n_words", "item")).alias("places")),
+        .agg(F.collect_set(F.struct(start.alias("word_start"), "n_words")).alias("places")),
         "leak-places",
     )
 
@@ -87,11 +141,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, similari
     windows = (
         found.select("doc_id", words(F.col("text")).alias("tokens"))
         .join(places.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
-        .select("doc_id", F.explode(F.transform("places", lambda p: F.struct(p["word_start"].alias("word_start"), p["n_words"].alias("n_words"), p["item"].alias("item"), F.slice("tokens", p["word_start"], p["n_words"]).alias("tokens")))).alias("w"))
+        .select("doc_id", F.explode(F.transform("places", lambda p: F.struct(p["word_start"].alias("word_start"), p["n_words"].alias("n_words"), F.slice("tokens", p["word_start"], p["n_words"]).alias("tokens")))).alias("w"))
         .select("doc_id", "w.*")
     )
     windows = written(
-        windows.select("doc_id", "word_start", "n_words", "item", shingle_hashes(F.col("tokens"), shingle).alias("shingles")),
+        windows.select("doc_id", "word_start", "n_words", simhash(F.col("tokens")).alias("print"), shingle_hashes(F.col("tokens"), shingle).alias("shingles")),
         "leak-windows",
     )
     texts = items.select("item", F.col("shingles").alias("item_shingles"))
@@ -99,7 +153,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, similari
     if names.count() <= BROADCAST_ROWS // 10:
         texts, names = F.broadcast(texts), F.broadcast(names)
     scored = (
-        windows.join(texts, "item")
+        near_items(windows, items.select("item", "n_words", "item_print"))
+        .join(texts, "item")
         .withColumn("similarity", weighted_jaccard(F.col("shingles"), F.col("item_shingles")))
         .filter(F.col("similarity") >= similarity)
         .join(names, "item")

@@ -117,6 +117,20 @@ def test_leaks_are_found_and_clean_documents_are_not(spark):
     assert {(r["doc_id"], r["item_id"], r["word_start"]) for r in leaks} == {(1, 1, 51), (2, 2, 1), (6, 3, 1)}
 
 
+def test_blocks_find_every_fingerprint_within_the_radius(spark):
+    draw, rows = random.Random(5), []
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    items = [(i, 30, draw.getrandbits(64)) for i in range(12)]
+    for i, _, item in items:
+        for distance in (0, 1, 22, 23, 24, 40):
+            rows.append((len(rows), 30, signed(item ^ sum(1 << b for b in draw.sample(range(64), distance)))))
+    windows = spark.createDataFrame(rows, "id long, n_words int, print long")
+    prints = spark.createDataFrame([(i, n, signed(p)) for i, n, p in items], "item long, n_words int, item_print long")
+    found = [(r["id"], r["item"]) for r in decontamination.near_items(windows, prints).collect()]
+    apart = lambda a, b: ((a ^ b) & ((1 << 64) - 1)).bit_count()
+    assert sorted(found) == sorted((w, i) for w, _, a in rows for i, _, b in items if apart(a, b) <= 23)
+
+
 def test_leaks_without_their_first_or_last_words_are_found(spark):
     items = {i: prose(1000 + i, 59 + i % 3 * 70) for i in range(150)}
     rows, expected = [], set()
