@@ -21,7 +21,7 @@ rarely in a prefix, so no group of all pairs behind a common word is formed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.similarity import token_set_score_udf
@@ -201,6 +201,71 @@ def _char_elements(side: DataFrame) -> DataFrame:
     return chars.withColumn("_k", F.row_number().over(occurrence)).select("_id", "_len", "_ch", "_k")
 
 
+def _comparison_forms(left: DataFrame, right: DataFrame, left_col: str, right_col: str, order_col: str) -> DataFrame:
+    """The distinct titles of both sides with their token sets, numbered by ``_id``.
+
+    Both sides are venue-sized and feed every branch of the join, so they are
+    stored once in the shared checkpoint folder.  That also fixes the numbers.
+    """
+    listed = right.groupBy(F.col(right_col).alias("_form")).agg(F.min(order_col).cast("long").alias("_order"))
+    forms = left.select(F.col(left_col).alias("_form")).distinct().withColumns({"_order": F.lit(None).cast("long"), "_side": F.lit("l")}).unionByName(
+        listed.withColumn("_side", F.lit("r"))
+    )
+    checkpoint_dir(left.sparkSession)
+    sets = _with_token_set(forms.filter(F.col("_form").isNotNull()), "_form").filter(F.size("_toks") > 0)
+    return sets.withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
+#: Columns of 64 bits that sketch the characters of a title.
+SKETCH = ["_bits0", "_bits1", "_bits2", "_bits3"]
+
+
+def _most_common_characters() -> Column:
+    """An upper bound of the characters that two titles share, from their sketches.
+
+    Every bit that only one sketch has stands for at least one character that
+    the other title lacks.
+    """
+
+    def lacking(one: str, other: str) -> Column:
+        return sum((F.bit_count(F.col(one + b).bitwiseAND(F.bitwise_not(F.col(other + b)))) for b in SKETCH), F.lit(0))
+
+    return F.least(F.col("_ll") - lacking("_l", "_r"), F.col("_rl") - lacking("_r", "_l"))
+
+
+def candidate_title_pairs(forms: DataFrame, elements: DataFrame, cutoff: float) -> DataFrame:
+    """Distinct pairs (_lid, _rid) that may reach ``cutoff``; none that does is missing.
+
+    Prefixes of rare tokens and characters bring pairs together.  Short titles
+    over a small alphabet share characters with most others, so each pair is
+    checked against both titles' sketches where it arises, and only pairs that
+    pass are shuffled to remove repeats.
+    """
+    bits = [F.expr(f"bit_or(if(_bit div 64 = {i}, shiftleft(1L, _bit % 64), 0L))").alias(b) for i, b in enumerate(SKETCH)]
+    placed = elements.withColumn("_bit", F.expr(f"cast(pmod(xxhash64(_ch, _k), {64 * len(SKETCH)}) as int)"))
+    sketches = forms.select("_id", "_side", "_len").join(placed.groupBy("_id").agg(*bits), "_id")
+
+    def side(keys: DataFrame, name: str) -> DataFrame:
+        own = sketches.filter(F.col("_side") == name).drop("_side")
+        renamed = {"_id": f"_{name}id", "_len": f"_{name}l", **{b: f"_{name}{b}" for b in SKETCH}}
+        return keys.join(own, "_id").withColumnsRenamed(renamed)
+
+    c, common = F.lit(float(cutoff)), _most_common_characters()
+    # Shared tokens alone must make up this part of the shorter title.
+    enough_for_tokens = common * (F.lit(200.0) - c) >= c * F.least("_ll", "_rl") - F.lit(1e-9)
+    enough_for_all = common * F.lit(200.0) >= c * (F.col("_ll") + F.col("_rl")) - F.lit(1e-9)
+
+    tokens = forms.select("_id", F.explode("_toks").alias("_tok"))
+    rare_tokens = _token_prefix(forms, tokens.groupBy("_tok").agg(F.count(F.lit(1)).alias("_freq")), cutoff)
+    by_left = side(rare_tokens, "l").join(side(tokens, "r"), "_tok").filter(enough_for_tokens)
+    by_right = side(tokens, "l").join(side(rare_tokens, "r"), "_tok").filter(enough_for_tokens)
+
+    rare_characters = _char_prefix(elements, elements.groupBy("_ch", "_k").agg(F.count(F.lit(1)).alias("_freq")), cutoff)
+    by_characters = side(rare_characters, "l").join(side(rare_characters, "r"), ["_ch", "_k"]).filter(enough_for_all)
+    found = [pairs.select("_lid", "_rid") for pairs in (by_left, by_right, by_characters)]
+    return found[0].union(found[1]).union(found[2]).distinct()
+
+
 def scored_title_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -213,70 +278,31 @@ def scored_title_pairs(
 
     ``left``: titles in ``left_col``.  ``right``: titles in ``right_col`` with
     their list position ``order_col`` (a title may repeat; its first position
-    counts).  Candidate pairs come from the prefix filters and are checked in
-    the JVM (shared-token terms exactly, the character term by multiset
-    overlap) before the Python scorer sees them; no pair reaching the cutoff
-    is missed.  Output: left_title, right_title, right_order, score.
+    counts).  Candidate pairs come from ``candidate_title_pairs`` and are
+    checked in the JVM (shared-token terms exactly, the character term by
+    multiset overlap) before the Python scorer sees them; no pair reaching the
+    cutoff is missed.  Output: left_title, right_title, right_order, score.
     """
     if not 0 < cutoff <= 100:
         raise ValueError("cutoff must be in (0, 100]")
-    lf = _with_token_set(
-        left.select(F.col(left_col).alias("_lform")).distinct().filter(F.col("_lform").isNotNull()),
-        "_lform",
-    ).filter(F.size("_toks") > 0).withColumn("_id", F.concat(F.lit("L"), F.col("_lform")))
-    rf = _with_token_set(
-        right.filter(F.col(right_col).isNotNull())
-        .groupBy(F.col(right_col).alias("_rform"))
-        .agg(F.min(order_col).alias("_order")),
-        "_rform",
-    ).filter(F.size("_toks") > 0).withColumn("_id", F.concat(F.lit("R"), F.col("_rform")))
-
-    # Both sides are venue-sized and feed every branch below; materialise
-    # them once in the shared checkpoint folder instead of re-deriving the
-    # normalised forms in each branch.
-    checkpoint_dir(lf.sparkSession)
-    both = (
-        lf.select("_id", F.col("_lform").alias("_form"), F.lit(None).cast("long").alias("_order"), "_toks", "_len", "_set")
-        .unionByName(rf.select("_id", F.col("_rform").alias("_form"), F.col("_order").cast("long"), "_toks", "_len", "_set"))
-        .checkpoint(eager=True)
-    )
-    lf = both.filter(F.col("_id").startswith("L")).withColumnRenamed("_form", "_lform")
-    rf = both.filter(F.col("_id").startswith("R")).withColumnRenamed("_form", "_rform")
-    sides = both.select("_id", "_toks", "_len", "_set")
-
-    # Shared-token candidates.
-    tok_freq = sides.select(F.explode("_toks").alias("_tok")).groupBy("_tok").agg(F.count(F.lit(1)).alias("_freq"))
-    l_all = lf.select(F.col("_id").alias("_lid"), F.explode("_toks").alias("_tok"))
-    r_all = rf.select(F.col("_id").alias("_rid"), F.explode("_toks").alias("_tok"))
-    l_pre = _token_prefix(lf, tok_freq, cutoff).withColumnRenamed("_id", "_lid")
-    r_pre = _token_prefix(rf, tok_freq, cutoff).withColumnRenamed("_id", "_rid")
-    by_left = l_pre.join(r_all, "_tok").select("_lid", "_rid")
-    by_right = r_pre.join(l_all, "_tok").select("_lid", "_rid")
-
-    # Character-overlap candidates, within the length ratio.
-    elements = _char_elements(sides)
-    ch_freq = elements.groupBy("_ch", "_k").agg(F.count(F.lit(1)).alias("_freq"))
-    prefix = _char_prefix(elements, ch_freq, cutoff)
-    l_ch = prefix.filter(F.col("_id").startswith("L")).withColumnRenamed("_id", "_lid")
-    r_ch = prefix.filter(F.col("_id").startswith("R")).withColumnRenamed("_id", "_rid")
-    by_chars = l_ch.join(r_ch, ["_ch", "_k"]).select("_lid", "_rid")
-
-    pairs = by_left.unionByName(by_right).unionByName(by_chars).distinct()
-
-    # Verification in the JVM before the Python scorer: a pair can reach the
-    # cutoff only through one of the three terms, and each has a test on
-    # stored arrays.  sim(I, X) and sim(I, Y) are decided exactly (LCS(I, X)
-    # is len(I), as I starts X), and sim(X, Y) is bounded by the overlap of
-    # the two character multisets, which caps the LCS.
+    forms = _comparison_forms(left, right, left_col, right_col, order_col)
+    elements = _char_elements(forms)
+    pairs = candidate_title_pairs(forms, elements, cutoff)
+
+    # A pair can reach the cutoff only through one of the three terms, and
+    # each has a test on stored arrays.  sim(I, X) and sim(I, Y) are decided
+    # exactly (LCS(I, X) is len(I), as I starts X), and sim(X, Y) is bounded by
+    # the overlap of the two character multisets, which caps the LCS.
     multiset = elements.groupBy("_id").agg(
         F.collect_list(F.concat("_ch", F.lit("#"), F.col("_k").cast("string"))).alias("_chars")
     )
-    left_attrs = lf.join(multiset, "_id").select(
-        F.col("_id").alias("_lid"), "_lform", F.col("_len").alias("_ll"),
+    attrs = forms.join(multiset, "_id")
+    left_attrs = attrs.filter("_side = 'l'").select(
+        F.col("_id").alias("_lid"), F.col("_form").alias("_lform"), F.col("_len").alias("_ll"),
         F.col("_toks").alias("_ltoks"), F.col("_chars").alias("_lchars"),
     )
-    right_attrs = rf.join(multiset, "_id").select(
-        F.col("_id").alias("_rid"), "_rform", "_order", F.col("_len").alias("_rl"),
+    right_attrs = attrs.filter("_side = 'r'").select(
+        F.col("_id").alias("_rid"), F.col("_form").alias("_rform"), "_order", F.col("_len").alias("_rl"),
         F.col("_toks").alias("_rtoks"), F.col("_chars").alias("_rchars"),
     )
     c = F.lit(float(cutoff))
