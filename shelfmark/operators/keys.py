@@ -7,6 +7,10 @@ a broadcast join of that partition-sized table adds them.  The locally
 numbered frame is checkpointed to the shared checkpoint folder first, so the
 offsets and the rows they are applied to come from the same materialised
 data even if executors are lost.
+
+``number_by_position`` does the same for rows that know their place in a
+table.  Their places split them into blocks of bounded size, so that neither a
+sort of the whole table nor a stored copy of it is needed.
 """
 
 from __future__ import annotations
@@ -59,6 +63,20 @@ def number_rows(
     )
 
 
+def number_by_position(df: DataFrame, position: str, id_col: str, block_rows: int = 1 << 16) -> DataFrame:
+    """Add ``id_col`` = 1..n following ``position``, a number that no two rows share.
+
+    The rows of each block of ``block_rows`` places are counted and numbered,
+    and go on from the blocks before.  Gaps between places are fine.  The count
+    reads no column of ``df`` but those that decide which rows it has.
+    """
+    placed = df.withColumn("_block", F.floor(F.col(position) / block_rows))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy("_block").agg(F.count(F.lit(1)).alias("_rows")).select("_block", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    inside = placed.withColumn("_inside", F.row_number().over(Window.partitionBy("_block").orderBy(position)))
+    return inside.join(before, "_block").withColumn(id_col, F.col("_before") + F.col("_inside")).drop("_block", "_inside", "_before")
+
+
 def with_file_order(df: DataFrame, column: str = "record_no") -> DataFrame:
     """Add the 1-based position of each row in its file-backed table.
 

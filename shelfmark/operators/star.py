@@ -20,7 +20,7 @@ from shelfmark.functions.text import (
     trim_ws,
 )
 from shelfmark.operators.ingest import valid_articles
-from shelfmark.operators.keys import number_rows
+from shelfmark.operators.keys import number_by_position, number_rows
 from shelfmark.operators.matching import (
     JOURNAL_RANKING_TEXT,
     METRIC_COLUMNS,
@@ -170,7 +170,7 @@ def build_journals(
 def build_journal_facts(journal_staged: DataFrame, name_map: DataFrame) -> DataFrame:
     """Journal-article facts: valid rows in table order, linked by name."""
     valid = valid_articles(journal_staged, "journal").join(name_map, "journal")
-    facts = number_rows(valid, ["record_no"], "article_id")
+    facts = number_by_position(valid, "record_no", "article_id")
     return facts.select("article_id", "source_id", "title", "year", "pages", "url", "journal_id")
 
 
@@ -242,7 +242,7 @@ def build_conference_facts(conference_staged: DataFrame, aliases: DataFrame, con
         .join(aliases.select("booktitle", "conference_title"), "booktitle")
         .join(conferences.select("conference_title", "conference_id"), "conference_title")
     )
-    facts = number_rows(valid, ["record_no"], "article_id")
+    facts = number_by_position(valid, "record_no", "article_id")
     return facts.select("article_id", "source_id", "title", "year", "pages", "url", "conference_id")
 
 

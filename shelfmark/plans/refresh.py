@@ -18,7 +18,6 @@ from shelfmark.operators import quality
 from shelfmark.operators.keys import cluster_by
 from shelfmark.operators.totals import append_totals
 from shelfmark.plans.warehouse import WAREHOUSE_TABLES, TableSet, Warehouse, build_warehouse
-from shelfmark.schemas import TABLE_CLUSTERING
 from shelfmark.sources.exchange import export_tables, load_warehouse
 from shelfmark.sources.raw import RawSources
 
@@ -44,17 +43,19 @@ SNAPSHOT_KEYS = {"author_profiles": "author_id"}
 def materialize_snapshots(wh: Warehouse) -> DataFrame:
     """Rebuild the six snapshots of ``wh`` from its current tables.
 
+    Each is stored with the state of the tables that it comes from, and
+    ``Warehouse.snapshot`` ignores it once a table has been written again.
     Returns (snapshot_name, row_count) counted from the written files.
     """
-    counts = None
+    counts, state = None, wh.state()
     for name, compute in SNAPSHOTS.items():
         plain = _Unsnapshotted(wh)
         path = wh.snapshot_path(name)
         result = compute(plain)
         if name in SNAPSHOT_KEYS:
             result = cluster_by(result, SNAPSHOT_KEYS[name])
-        result.write.mode("overwrite").parquet(path)
-        row = wh.spark.read.parquet(path).agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
+        result.withColumn("tables", F.lit(state)).write.mode("overwrite").partitionBy("tables").parquet(path)
+        row = wh.last_snapshot(name, result.schema).agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
             F.lit(name).alias("snapshot_name"), "row_count"
         )
         counts = row if counts is None else counts.unionByName(row)
@@ -75,7 +76,7 @@ def snapshot_freshness(wh: Warehouse) -> DataFrame:
     parts = []
     for name, compute in SNAPSHOTS.items():
         current = _comparable(compute(_Unsnapshotted(wh)))
-        stored = wh.snapshot(name)
+        stored = wh.last_snapshot(name, current.schema)
         counts = current.agg(F.count(F.lit(1)).cast("long").alias("current_rows"))
         if stored is None:
             part = counts.select(
@@ -87,7 +88,7 @@ def snapshot_freshness(wh: Warehouse) -> DataFrame:
                 F.lit(None).cast("long").alias("missing_rows"),
             )
         else:
-            stored = _comparable(stored.select(*current.columns))
+            stored = _comparable(stored)
             stale = stored.exceptAll(current).agg(F.count(F.lit(1)).cast("long").alias("stale_rows"))
             missing = current.exceptAll(stored).agg(F.count(F.lit(1)).cast("long").alias("missing_rows"))
             kept = stored.agg(F.count(F.lit(1)).cast("long").alias("stored_rows"))
@@ -145,7 +146,7 @@ def purge_orphan_authorships(tables: TableSet, target: Warehouse) -> DataFrame:
     authors = target.table("lookup_authors").select("author_id")
     for table in BRIDGES:
         kept = tables.table(table).join(authors, "author_id", "left_semi").select("article_id", "author_id")
-        target.write(cluster_by(kept, *TABLE_CLUSTERING[table]), table)
+        target.write(kept, table)
     return target.authorships()
 
 

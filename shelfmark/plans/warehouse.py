@@ -14,16 +14,18 @@ files' identity, and reuses it when it is already complete.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfmark.operators import ingest, matching, star
 from shelfmark.operators.keys import cluster_by
-from shelfmark.schemas import TABLE_CLUSTERING
-from shelfmark.session import apply_recommended_conf, work_dir
+from shelfmark.schemas import CLUSTERED_WRITE_OPTIONS, TABLE_CLUSTERING
+from shelfmark.session import apply_recommended_conf, list_files, work_dir
 from shelfmark.sources.raw import RawSources
 
 #: The nine tables of the warehouse, in load order.
@@ -142,19 +144,37 @@ class Warehouse(TableSet):
     def snapshot_path(self, name: str) -> str:
         return os.path.join(self.root, "snapshots", name)
 
+    def state(self) -> str:
+        """A digest of where the nine tables lie and when each was written."""
+        written = [list_files(self.spark, os.path.join(self.path(n), "_SUCCESS")) for n in WAREHOUSE_TABLES]
+        return hashlib.sha256(repr(written).encode()).hexdigest()[:16]
+
+    def _has_snapshot(self, name: str) -> bool:
+        return path_exists(self.spark, os.path.join(self.snapshot_path(name), "_SUCCESS"))
+
     def snapshot(self, name: str) -> DataFrame | None:
-        """A stored aggregate snapshot, or None when not materialised."""
-        path = self.snapshot_path(name)
-        if path_exists(self.spark, os.path.join(path, "_SUCCESS")):
-            return self.spark.read.parquet(path)
-        return None
+        """A stored aggregate of the tables as they are now, or None."""
+        path = os.path.join(self.snapshot_path(name), f"tables={self.state()}")
+        return self.spark.read.parquet(path) if self._has_snapshot(name) and path_exists(self.spark, path) else None
+
+    def last_snapshot(self, name: str, schema: StructType) -> DataFrame | None:
+        """The aggregate stored last, even if tables were written since, or None."""
+        if not self._has_snapshot(name):
+            return None
+        return self.spark.read.schema(schema).parquet(self.snapshot_path(name)).select(*schema.names)
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return the written table."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        """Replace table ``name`` with ``df`` and return the written table.
+
+        Tables with an entry in ``TABLE_CLUSTERING`` are stored in that order.
+        """
+        options = {}
+        if name in TABLE_CLUSTERING:
+            df, options = cluster_by(df, *TABLE_CLUSTERING[name]), CLUSTERED_WRITE_OPTIONS
+        df.write.mode("overwrite").options(**options).parquet(self.path(name))
         return self.table(name)
 
     def has(self, name: str) -> bool:
@@ -252,7 +272,7 @@ def build_warehouse(
         (j_stage, j_facts, "bridge_journal_article_authors"),
         (c_stage, c_facts, "bridge_conference_article_authors"),
     ):
-        wh.write(cluster_by(star.build_author_bridge(stage, facts, spellings), *TABLE_CLUSTERING[name]), name)
+        wh.write(star.build_author_bridge(stage, facts, spellings), name)
 
     rejections = wh.write(ingest.rejection_log(j_stage, c_stage, aliases), "rejection_logs")
     return wh.write(matching.match_statistics(j_res, aliases, c_res, rejections), "match_statistics")

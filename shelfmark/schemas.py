@@ -53,9 +53,19 @@ LOADED_REJECTION_SCHEMA = StructType(
 
 
 #: Tables stored clustered on these keys (range-partitioned and sorted), so
-#: one-author lookups skip row groups by their min/max statistics.  The
-#: second key splits a prolific author's rows over several files.
+#: lookups of one author or one venue skip row groups by their min/max
+#: statistics.  The last key splits a prolific author's or a large venue's
+#: rows over several files.
 TABLE_CLUSTERING = {
+    "fact_journal_articles": ("journal_id", "year", "article_id"),
+    "fact_conference_articles": ("conference_id", "year", "article_id"),
     "bridge_journal_article_authors": ("author_id", "article_id"),
     "bridge_conference_article_authors": ("author_id", "article_id"),
 }
+
+#: How the clustered tables are written: with a Bloom filter of the article
+#: ids in each row group, so that the lookup of one article skips the others.
+CLUSTERED_WRITE_OPTIONS = {
+    "parquet.bloom.filter.enabled#article_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}

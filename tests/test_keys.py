@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from shelfmark.operators.keys import cluster_by, number_rows, with_file_order
+from shelfmark.operators.keys import cluster_by, number_by_position, number_rows, with_file_order
 
 
 def test_number_rows_is_dense_and_ordered(spark):
@@ -19,6 +19,14 @@ def test_number_rows_independent_of_partitions(spark):
     assert sorted(a.values()) == list(range(1, 701))
 
 
+def test_number_by_position_skips_gaps(spark):
+    places = [i for i in range(1, 400) if i % 7 and not 100 <= i < 180] + [10**12]
+    df = spark.createDataFrame([(i,) for i in places], "place long").repartition(5)
+    for block in (1, 10, 1 << 16):
+        assert sorted(map(tuple, number_by_position(df, "place", "n", block).collect())) == list(zip(places, range(1, len(places) + 1)))
+    assert number_by_position(df.limit(0), "place", "n").collect() == []
+
+
 def test_file_order_spans_files(spark, scratch):
     first = os.path.join(scratch, "t", "part-a.parquet")
     second = os.path.join(scratch, "t", "part-b.parquet")

@@ -39,6 +39,24 @@ def test_absent_then_fresh_then_stale(spark, fixture_wh, tmp_path):
     assert _status(wh)["author_profiles"]["status"] == "fresh"
 
 
+def test_a_snapshot_of_older_tables_is_not_read(spark, fixture_wh, tmp_path):
+    own = "fact_journal_articles"
+    wh = Warehouse(spark, str(tmp_path / "wh"), locations={n: fixture_wh.path(n) for n in WAREHOUSE_TABLES if n != own})
+    wh.write(fixture_wh.table(own), own)
+    assert wh.snapshot("year_summary") is None
+    refresh.materialize_snapshots(wh).collect()
+    assert wh.snapshot("year_summary").count() == agg.year_summary(wh).count()
+    wh.write(fixture_wh.table(own).filter("year = 2019"), own)
+    assert wh.snapshot("year_summary") is None
+    assert _status(wh)["year_summary"]["status"] == "stale"
+    # Without any article the aggregates are empty, and stored as such.
+    for kind in ("journal", "conference"):
+        wh.locations.pop(f"fact_{kind}_articles", None)
+        wh.write(fixture_wh.table(f"fact_{kind}_articles").limit(0), f"fact_{kind}_articles")
+    counts = {r["snapshot_name"]: r["row_count"] for r in refresh.materialize_snapshots(wh).collect()}
+    assert counts["year_summary"] == 0 and _status(wh)["year_summary"]["status"] == "fresh"
+
+
 def test_author_search_same_through_the_snapshot(spark, fixture_wh, tmp_path):
     from shelfmark.operators.paging import Paging
     from shelfmark.plans import queries as q
