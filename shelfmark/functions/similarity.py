@@ -12,24 +12,13 @@
 
 The LCS uses the bit-parallel recurrence of Allison and Dix (1986) as
 refined by Hyyrö (2004): one pass over the longer string with machine-word
-(here: arbitrary precision integer) operations per character.  The function
-is the per-pair helper of the similarity join in
-``shelfmark.operators.matching``; that join chooses which pairs to score.
+(here: arbitrary precision integer) operations per character.  The similarity
+join in ``shelfmark.operators.matching`` gives the same scores for whole blocks
+of titles (``shelfmark.functions.title_blocks``).
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
-from pyspark import cloudpickle
-
-# The pandas UDFs below are shipped to Python workers by value, so executors
-# need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def lcs_length(a: str, b: str) -> int:
     """Length of the longest common subsequence of two strings."""
@@ -89,12 +78,3 @@ def meets_cutoff(a: str, b: str, cutoff: float) -> bool:
     """Exact test of ``token_set_score(a, b) >= cutoff``."""
     num, den = token_set_parts(a, b)
     return num >= cutoff * den
-
-
-@pandas_udf(DoubleType())
-def token_set_score_udf(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Arrow-batched column form of ``token_set_score``."""
-    return pd.Series(
-        [token_set_score(a, b) for a, b in zip(left.tolist(), right.tolist())],
-        dtype="float64",
-    )

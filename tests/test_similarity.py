@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfmark.functions.similarity import lcs_length, token_set_score
+from shelfmark.operators import matching
 from shelfmark.operators.matching import best_by_score, fuzzy_title_match, scored_title_pairs
 
 
@@ -165,3 +166,20 @@ def test_scored_pairs_lossless_over_a_tiny_alphabet(spark):
             (lt, rt, round(brute_score(lt, rt), 6)) for lt in left for rt in first if brute_score(lt, rt) >= floor
         )
         assert actual == expected, floor
+
+
+def test_only_the_best_pairs_of_each_title_leave_a_block(spark, monkeypatch):
+    # All titles share most words, so nearly every pair reaches the cutoff.
+    left = [f"journal of applied systems {chr(97 + i)}" for i in range(26)]
+    right = [(i, f"journal of applied systems {chr(97 + i % 26)}{i}") for i in range(200)] + [(200, "journal of applied systems " + "long " * 30 + "title" * 20)]
+    frames = spark.createDataFrame([(t,) for t in left], "left_title string"), spark.createDataFrame([(t, o) for o, t in right], "right_title string, record_no long")
+    every = scored_title_pairs(*frames, 80).collect()
+    assert len(every) > 5000
+    for block_titles, most in ((8192, 2 * 26), (64, 4 * 2 * 26)):
+        monkeypatch.setattr(matching, "BLOCK_TITLES", block_titles)
+        kept = scored_title_pairs(*frames, 80, best=2).collect()
+        assert len(kept) <= most
+        for title in left:
+            order = lambda r: (-r["score"], r["right_order"])
+            own = [sorted((r for r in rows if r["left_title"] == title), key=order)[:2] for rows in (every, kept)]
+            assert own[0] == own[1]
