@@ -1,10 +1,13 @@
-"""License notices in texts, found word by word and measured by how well a license's wording compresses them.
-
-Texts are read in overlapping blocks of words, whatever their lines.  A notice
-may differ from a wording in a few words, so if the wording is cut into one
-piece more than that, at least one piece stands in the text unchanged.  Around
-each such piece text and wording are compared; of notices that overlap, the one
-that shares most words with its wording counts.
+"""License notices in texts: found by how well a license's wording compresses them, and confirmed word by word.
+
+Texts are cut into short blocks of words that overlap, whatever their lines.
+Every block is compressed by itself and with each wording as a dictionary; where
+a wording makes it smaller, the block is a candidate for that license.  From the
+largest reduction on, text and wording are then compared around the pieces that
+they share.  A notice may differ from a wording in a few words, so if the wording
+is cut into one piece more than that, at least one piece stands in the text
+unchanged.  Of notices that overlap, the one that shares most words with its
+wording counts.
 """
 
 from __future__ import annotations
@@ -105,8 +108,10 @@ WORDINGS = [
 _SPEAKS = r"(?i)licen[sc]e|permission\W+is\W+hereby|redistribution\W+and\W+use|public\W+domain"
 #: Differing words allowed per word of the wording.
 DIFFERENCE = 0.2
-#: Words per block of a text.
-BLOCK = 10_000
+#: Words of a text held at once.
+PART = 10_000
+#: Words per block that is compressed; every second half of one starts the next.
+BLOCK = 32
 
 _WORDS = re.compile(r"\w+(?:[.-]+\w+)*")
 _STOP = re.compile(r"[^\w\s]?")
@@ -138,6 +143,12 @@ def _compare(wording: list[str], words: list[str]) -> tuple[int, int, list[str],
     return first, end, missing + wording[a:], end - first - sum(run.size for run in runs)
 
 
+def _compressor(words: list[str]) -> zstandard.ZstdCompressor:
+    """Compresses text that has ``words`` before it; lower levels overlook short matches."""
+    wording = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) if words else None
+    return zstandard.ZstdCompressor(level=12, dict_data=wording, write_content_size=False)
+
+
 class Matcher:
     """Finds WORDINGS in texts."""
 
@@ -148,51 +159,65 @@ class Matcher:
             for _, w in WORDINGS
         ]
         self.wordings = [_words(w) for _, w in WORDINGS]
+        every = [word for wording in self.wordings for word in wording]
+        #: Compress words by themselves, by all wordings, and by each.
+        self.alone, self.by_all, *self.by_each = (_compressor(words) for words in ([], every, *self.wordings))
         self.names = [{w for w in ws if _NAMES.match(w) or ("cc" in ws and w.startswith("by"))} for ws in self.wordings]
         self.slips = [int(DIFFERENCE * len(w)) for w in self.wordings]
-        self.pieces = defaultdict(list)  # by their first two words: (piece, wording, place in it)
+        self.pieces = [defaultdict(list) for _ in WORDINGS]  # by their first two words: (piece, place in the wording)
         for i, (wording, slips) in enumerate(zip(self.wordings, self.slips)):
             edges = [len(wording) * k // (slips + 1) for k in range(slips + 2)]
             for low, high in zip(edges, edges[1:]):
-                self.pieces[tuple(wording[low : low + 2])].append((wording[low:high], i, low))
-        #: Words that two blocks share: as many as the longest notice can have, with its surroundings.
+                self.pieces[i][tuple(wording[low : low + 2])].append((wording[low:high], low))
+        #: Words that two parts share: as many as the longest notice can have, with its surroundings.
         self.overlap = max(len(w) + 2 * s for w, s in zip(self.wordings, self.slips))
 
-    def _blocks(self, text: str) -> Iterator[tuple[list[str], list[tuple[int, int]]]]:
-        """The words of each block, and their places in ``text``."""
+    def _parts(self, text: str) -> Iterator[tuple[list[str], list[tuple[int, int]]]]:
+        """The words of each part, and their places in ``text``."""
         words, places = [], []
         for m in _WORDS.finditer(text):
-            if len(words) == BLOCK:
+            if len(words) == PART:
                 yield words, places
                 words, places = words[-self.overlap :], places[-self.overlap :]
             words.append(m[0].lower())
             places.append(m.span())
         yield words, places
 
-    def _candidates(self, text: str) -> Iterator[tuple[int, int, int, int, int]]:
-        """(shared words less differing ones, start, end, wording, differing words) of all that is close to a wording."""
-        for words, places in self._blocks(text):
-            tried, done = set(), [0] * len(WORDINGS)
-            for at, pair in enumerate(zip(words, words[1:])):
-                for piece, i, low in self.pieces.get(pair, ()):
-                    if at < done[i] or (i, at - low) in tried or words[at : at + len(piece)] != piece:
-                        continue
-                    tried.add((i, at - low))
-                    wording, slips = self.wordings[i], self.slips[i]
-                    begin = max(0, at - low - slips)
-                    found = _compare(wording, words[begin : at - low + len(wording) + slips])
-                    if not found or len(found[2]) + found[3] > slips or not self.names[i].isdisjoint(found[2]):
-                        continue
-                    first, end, missing, added = found
-                    different = len(missing) + added
-                    done[i] = begin + end
-                    last = places[begin + end - 1][1]
-                    yield len(wording) - different, places[begin + first][0], _STOP.match(text, last).end(), i, different
+    def _candidates(self, words: list[str]) -> list[tuple[int, int, int]]:
+        """(bytes saved, first word, wording) of every block that a wording compresses, the largest reduction first."""
+        found = []
+        for start in range(0, max(len(words) - BLOCK // 2, 1), BLOCK // 2):
+            block = " ".join(words[start : start + BLOCK]).encode("utf-8", "replace")
+            size = len(self.alone.compress(block))
+            if len(self.by_all.compress(block)) < size:
+                found += [(size - len(c.compress(block)), start, i) for i, c in enumerate(self.by_each)]
+        return sorted((f for f in found if f[0] > 0), key=lambda f: (-f[0], f[1:]))
+
+    def _confirmed(self, text: str) -> Iterator[tuple[int, int, int, int, int]]:
+        """(shared words less differing ones, start, end, wording, differing words) of all candidates that are close to their wording."""
+        for words, places in self._parts(text):
+            tried, done = set(), defaultdict(list)
+            for _, start, i in self._candidates(words):
+                wording, slips, pieces = self.wordings[i], self.slips[i], self.pieces[i]
+                for at in range(start, min(start + BLOCK, len(words) - 1)):
+                    for piece, low in pieces.get((words[at], words[at + 1]), ()):
+                        if (i, at - low) in tried or words[at : at + len(piece)] != piece or any(a <= at < b for a, b in done[i]):
+                            continue
+                        tried.add((i, at - low))
+                        begin = max(0, at - low - slips)
+                        found = _compare(wording, words[begin : at - low + len(wording) + slips])
+                        if not found or len(found[2]) + found[3] > slips or not self.names[i].isdisjoint(found[2]):
+                            continue
+                        first, end, missing, added = found
+                        different = len(missing) + added
+                        done[i].append((begin + first, begin + end))
+                        last = places[begin + end - 1][1]
+                        yield len(wording) - different, places[begin + first][0], _STOP.match(text, last).end(), i, different
 
     def notices(self, text: str) -> list[tuple[int, int, str, float, int]]:
         """(start, end, license, part of the size saved, differing words) of every notice in ``text``, in order."""
         kept: list[tuple[int, int, int, int]] = []
-        for _, start, end, i, n in sorted(set(self._candidates(text)), key=lambda c: (-c[0], c[1:])):
+        for _, start, end, i, n in sorted(set(self._confirmed(text)), key=lambda c: (-c[0], c[1:])):
             at = bisect(kept, (start, end, i, n))
             if (at == 0 or kept[at - 1][1] <= start) and (at == len(kept) or end <= kept[at][0]):
                 kept.insert(at, (start, end, i, n))

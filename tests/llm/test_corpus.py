@@ -237,6 +237,16 @@ def test_licenses_across_lines_and_in_long_ones(spark):
     assert sorted((i, name, texts[i][a:b].rstrip(">/."), n) for i, a, b, name, n in found) == sorted(expected)
 
 
+def test_compression_ranks_the_blocks_that_may_hold_a_license():
+    matcher, filler = licenses.Matcher(), prose(5, 300)
+    notice = "licensed under the apache license version 2.0".split()
+    found = matcher._candidates(filler[:100] + notice + filler[100:])
+    saved, start, wording = found[0]
+    assert licenses.WORDINGS[wording][0] == "Apache-2.0" and start <= 100 and start + licenses.BLOCK >= 107
+    assert [f[0] for f in found] == sorted((f[0] for f in found), reverse=True) and saved > 10
+    assert not [f for f in matcher._candidates(filler) if f[0] >= saved]
+
+
 def test_url_rules_and_trust(spark):
     rules = spark.createDataFrame([("good.org", "/", "allow"), ("bad.com", "/", "block"), ("good.org", "/x", "block")], "host string, path string, verdict string")
     link = lambda host: f'<a href="https://{host}/p">'
