@@ -130,3 +130,9 @@ def test_dumps_from_text(spark, tmp_path):
     assert reasons == {("j", 1): None, ("j", 2): "missing_journal", ("j", 3): "missing_title", ("c", 1): "empty_canonical_booktitle", ("c", 2): None}
     with pytest.raises(AnalysisException):
         ingest_delimited_dumps(spark, str(tmp_path / "absent.csv"), str(tmp_path / "c.csv"))
+
+
+def test_records_are_placed_without_another_shuffle(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("x;y\n1;a\n2;b\n")
+    plan = read_delimited(spark, str(tmp_path), ["x", "y"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
