@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators import quality
 from shelfmark.plans.warehouse import Warehouse
+from shelfmark.session import list_files
 from tests.conftest import rows
 from tests.fixture import ARTICLES, PAPERS
 
@@ -98,3 +99,17 @@ def test_rebuild_is_identical(spark, source, wh, tmp_path):
     again = Warehouse.for_sources(spark, source, root=str(tmp_path))
     for name in ("lookup_authors", "lookup_journals", "fact_journal_articles", "bridge_conference_article_authors"):
         assert rows(again.table(name)) == rows(wh.table(name))
+
+
+def test_the_quarantine_is_built_alone_and_kept_by_the_whole_build(spark, tmp_path):
+    from tests.fixture import write_fixture
+
+    source = write_fixture(spark, str(tmp_path / "raw"))
+    part = Warehouse.with_rejections(spark, source)
+    rejected = sorted(map(tuple, part.table("rejection_logs").collect()), key=repr)
+    written = list_files(spark, part.path("rejection_logs"))
+    assert rejected and not part.has("lookup_authors") and not part.has("journal_resolution")
+    whole = Warehouse.for_sources(spark, source)
+    assert whole.root == part.root and whole.has("lookup_authors")
+    assert list_files(spark, whole.path("rejection_logs")) == written
+    assert sorted(map(tuple, Warehouse.with_rejections(spark, source).table("rejection_logs").collect()), key=repr) == rejected
