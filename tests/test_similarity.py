@@ -183,3 +183,12 @@ def test_only_the_best_pairs_of_each_title_leave_a_block(spark, monkeypatch):
             order = lambda r: (-r["score"], r["right_order"])
             own = [sorted((r for r in rows if r["left_title"] == title), key=order)[:2] for rows in (every, kept)]
             assert own[0] == own[1]
+
+
+def test_blocks_are_compared_in_tasks_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(matching, "BLOCK_TITLES", 4)
+    names = [(f"journal {c * 9}", i) for i, c in enumerate("abcdefghijklmnop")]
+    side = spark.createDataFrame(names, "title string, record_no long")
+    pairs = scored_title_pairs(side, side, 95, "title", "title")
+    assert pairs.select(F.spark_partition_id()).distinct().count() > 3
+    assert {(r["left_title"], r["right_title"]) for r in pairs.collect()} == {(t, t) for t, _ in names}
