@@ -113,3 +113,8 @@ def test_the_quarantine_is_built_alone_and_kept_by_the_whole_build(spark, tmp_pa
     assert whole.root == part.root and whole.has("lookup_authors")
     assert list_files(spark, whole.path("rejection_logs")) == written
     assert sorted(map(tuple, Warehouse.with_rejections(spark, source).table("rejection_logs").collect()), key=repr) == rejected
+
+
+def test_authorships_are_stored_before_they_are_clustered(wh):
+    for name in ("bridge_journal_article_authors", "bridge_conference_article_authors"):
+        assert rows(wh.table(f"unordered_{name}")) == rows(wh.table(name)) != []
