@@ -3,6 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from shelfmark.operators.keys import cluster_by, number_by_position, number_rows, with_file_order
+from shelfmark.session import INPUT_BYTES_PER_PARTITION, apply_recommended_conf
 
 
 def test_number_rows_is_dense_and_ordered(spark):
@@ -66,3 +67,20 @@ def _check_clustered(clustered, total):
     # Rows are sorted inside each partition.
     local = clustered.rdd.mapPartitions(lambda it: [[(r["author_id"], r["article_id"]) for r in it]]).collect()
     assert all(chunk == sorted(chunk) for chunk in local)
+
+
+def test_shuffles_start_with_more_partitions_for_larger_inputs(spark):
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(name, None)
+    try:
+        apply_recommended_conf(spark, 40 * INPUT_BYTES_PER_PARTITION)
+        assert "rangepartitioning" in (plan := clustered_plan(spark)) and ", 40)" in plan
+        apply_recommended_conf(spark)
+        assert ", 8)" in clustered_plan(spark)
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+    assert [r["n"] for r in number_rows(spark.range(500).repartition(7), ["id"], "n").orderBy("id").collect()] == list(range(1, 501))
+
+
+def clustered_plan(spark):
+    return cluster_by(spark.range(100), "id")._jdf.queryExecution().executedPlan().toString()
