@@ -23,6 +23,6 @@ def test_spellings_are_counted_without_sorting_all_names(spark):
 def test_canonical_forms_are_derived_once_per_booktitle(spark):
     titles = ["QZX (2)", "QZX Workshops", "qzx", "(Local Proceedings)", "QZX (2)"]
     aliases = star.conference_aliases(_staged(spark, [(i, "a", "", t, None) for i, t in enumerate(titles, 1)]))
-    below_grouping = _plans(aliases)[0].split("Aggregate [booktitle")[1].split("\n", 1)[1]
+    below_grouping = _plans(aliases)[0].split("Aggregate [booktitle")[1].split("+- ", 1)[1]
     assert "co-located" not in below_grouping
     assert {tuple(r) for r in aliases.collect()} == {("QZX (2)", "QZX", 1), ("QZX Workshops", "QZX", 1), ("qzx", "QZX", 1)}
