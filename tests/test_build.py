@@ -118,3 +118,15 @@ def test_the_quarantine_is_built_alone_and_kept_by_the_whole_build(spark, tmp_pa
 def test_authorships_are_stored_before_they_are_clustered(wh):
     for name in ("bridge_journal_article_authors", "bridge_conference_article_authors"):
         assert rows(wh.table(f"unordered_{name}")) == rows(wh.table(name)) != []
+
+
+def test_a_query_builds_only_the_tables_it_reads(spark, tmp_path):
+    from shelfmark.operators import aggregates
+    from tests.fixture import write_fixture
+
+    wh = Warehouse.for_sources(spark, write_fixture(spark, str(tmp_path / "raw")))
+    assert aggregates.conference_yearly_statistics(wh).count() == 5
+    stands = lambda name: bool(list_files(spark, wh.path(name)))
+    assert stands("bridge_conference_article_authors")
+    assert not any(map(stands, ("journal_resolution", "conference_resolution", "fact_journal_articles", "bridge_journal_article_authors")))
+    assert wh.table("lookup_journals").count() == 3 and stands("journal_resolution")
