@@ -155,8 +155,12 @@ def conference_yearly_statistics(tables) -> DataFrame:
 
 def dated_authorships(tables) -> DataFrame:
     """Authorships of both types with the article's year (NULL kept)."""
-    years = tables.articles().select("venue_type", "article_id", "year")
-    return tables.authorships().join(years, ["venue_type", "article_id"])
+    # Each type by itself: joined by one number, the articles take a fraction of the memory.
+    journals, conferences = (
+        tables.bridge(kind).select(F.lit(kind).alias("venue_type"), "article_id", "author_id").join(tables.facts(kind).select("article_id", "year"), "article_id")
+        for kind in VENUE_TYPES
+    )
+    return journals.unionByName(conferences)
 
 
 def year_summary(tables) -> DataFrame:

@@ -347,12 +347,11 @@ class _OneAuthor:
             return t.filter(F.col("author_id") == self._id)
         return t
 
-    def authorships(self):
-        return self._tables.authorships().filter(F.col("author_id") == self._id)
+    def bridge(self, venue_type):
+        return self._tables.bridge(venue_type).filter(F.col("author_id") == self._id)
 
-    def articles(self):
-        mine = self.authorships().select("venue_type", "article_id")
-        return semi_join_selected(self._tables.articles(), mine, ["venue_type", "article_id"])
+    def facts(self, venue_type):
+        return semi_join_selected(self._tables.facts(venue_type), self.bridge(venue_type).select("article_id"), "article_id")
 
 
 def author_profile(tables, author_id: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Steps of the build whose cost per record decides how large a dump it can take."""
 
-from shelfmark.operators import star
+from shelfmark.operators import aggregates, star
 
 
 def _plans(df):
@@ -26,3 +26,8 @@ def test_canonical_forms_are_derived_once_per_booktitle(spark):
     below_grouping = _plans(aliases)[0].split("Aggregate [booktitle")[1].split("+- ", 1)[1]
     assert "co-located" not in below_grouping
     assert {tuple(r) for r in aliases.collect()} == {("QZX (2)", "QZX", 1), ("QZX Workshops", "QZX", 1), ("qzx", "QZX", 1)}
+
+
+def test_authorships_meet_their_articles_by_one_number(fixture_wh):
+    joins = [line for line in _plans(aggregates.author_profiles(fixture_wh))[0].splitlines() if "Join " in line]
+    assert len(joins) == 3 and not any("venue_type" in line for line in joins)
