@@ -84,3 +84,16 @@ def test_shuffles_start_with_more_partitions_for_larger_inputs(spark):
 
 def clustered_plan(spark):
     return cluster_by(spark.range(100), "id")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tasks_read_a_bounded_part_of_a_shuffle(spark):
+    name = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+    before = spark.conf.get(name, None)
+    try:
+        apply_recommended_conf(spark)
+        spark.conf.set(name, "false")
+        # About 40 MB that don't compress.
+        drawn = spark.range(4_000_000).select(F.xxhash64("id").alias("x")).groupBy("x").count()
+        assert drawn.rdd.getNumPartitions() > 3
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
