@@ -163,10 +163,8 @@ def dated_authorships(tables) -> DataFrame:
     return journals.unionByName(conferences)
 
 
-def year_summary(tables) -> DataFrame:
-    """Per non-NULL year: journal_articles, conference_articles,
-    total_articles, distinct_journals, distinct_conferences,
-    distinct_authors, total_authors."""
+def yearly_articles(tables) -> DataFrame:
+    """The columns of ``year_summary`` that don't take authors."""
     dated = tables.articles().filter(F.col("year").isNotNull())
     per_type = dated.groupBy("year", "venue_type", "venue_id").agg(F.count(F.lit(1)).alias("n"))
     articles = per_type.groupBy("year").agg(
@@ -175,6 +173,21 @@ def year_summary(tables) -> DataFrame:
         F.count_if(F.col("venue_type") == "journal").alias("distinct_journals"),
         F.count_if(F.col("venue_type") == "conference").alias("distinct_conferences"),
     )
+    return articles.select(
+        F.col("year").cast("int"),
+        F.col("journal_articles").cast("long"),
+        F.col("conference_articles").cast("long"),
+        (F.col("journal_articles") + F.col("conference_articles")).cast("long").alias("total_articles"),
+        F.col("distinct_journals").cast("long"),
+        F.col("distinct_conferences").cast("long"),
+    )
+
+
+def year_summary(tables) -> DataFrame:
+    """Per non-NULL year: journal_articles, conference_articles,
+    total_articles, distinct_journals, distinct_conferences,
+    distinct_authors, total_authors."""
+    articles = yearly_articles(tables)
     authors = (
         dated_authorships(tables)
         .filter(F.col("year").isNotNull())
@@ -184,14 +197,8 @@ def year_summary(tables) -> DataFrame:
             F.count(F.lit(1)).alias("total_authors"),
         )
     )
-    joined = articles.join(authors, "year", "left")
-    return joined.select(
-        F.col("year").cast("int"),
-        F.col("journal_articles").cast("long"),
-        F.col("conference_articles").cast("long"),
-        (F.col("journal_articles") + F.col("conference_articles")).cast("long").alias("total_articles"),
-        F.col("distinct_journals").cast("long"),
-        F.col("distinct_conferences").cast("long"),
+    return articles.join(authors, "year", "left").select(
+        *articles.columns,
         F.coalesce(F.col("distinct_authors"), F.lit(0)).cast("long").alias("distinct_authors"),
         F.coalesce(F.col("total_authors"), F.lit(0)).cast("long").alias("total_authors"),
     )
@@ -301,9 +308,11 @@ def research_field_yearly_summary(tables) -> DataFrame:
     )
 
 
-def corpus_totals(tables) -> DataFrame:
-    """One row of corpus totals.  Year bounds are NULL when either fact
-    table has no dated row."""
+def corpus_span(tables) -> DataFrame:
+    """One row: the articles of both types, and earliest_year and latest_year.
+
+    Year bounds are NULL when either fact table has no dated row.
+    """
     j = tables.table("fact_journal_articles").agg(
         F.count(F.lit(1)).alias("total_journal_articles"),
         F.min("year").alias("_jmin"), F.max("year").alias("_jmax"),
@@ -312,20 +321,29 @@ def corpus_totals(tables) -> DataFrame:
         F.count(F.lit(1)).alias("total_conference_articles"),
         F.min("year").alias("_cmin"), F.max("year").alias("_cmax"),
     )
-    a = tables.table("lookup_authors").agg(F.count(F.lit(1)).alias("total_authors"))
-    vj = tables.table("lookup_journals").agg(F.count(F.lit(1)).alias("total_journals"))
-    vc = tables.table("lookup_conferences").agg(F.count(F.lit(1)).alias("total_conferences"))
-    row = append_totals(j, c, a, vj, vc)
     both = F.col("_jmin").isNotNull() & F.col("_cmin").isNotNull()
-    return row.select(
+    return append_totals(j, c).select(
         F.col("total_journal_articles").cast("long"),
         F.col("total_conference_articles").cast("long"),
-        (F.col("total_journal_articles") + F.col("total_conference_articles")).cast("long").alias("total_articles"),
+        F.when(both, F.least("_jmin", "_cmin")).cast("int").alias("earliest_year"),
+        F.when(both, F.greatest("_jmax", "_cmax")).cast("int").alias("latest_year"),
+    )
+
+
+def corpus_totals(tables) -> DataFrame:
+    """One row of corpus totals, with the year bounds of ``corpus_span``."""
+    a = tables.table("lookup_authors").agg(F.count(F.lit(1)).alias("total_authors"))
+    vj = tables.table("lookup_journals").agg(F.count(F.lit(1)).alias("total_journals"))
+    vc = tables.table("lookup_conferences").agg(F.count(F.lit(1)).alias("total_conferences"))
+    return append_totals(corpus_span(tables), a, vj, vc).select(
+        "total_journal_articles",
+        "total_conference_articles",
+        (F.col("total_journal_articles") + F.col("total_conference_articles")).alias("total_articles"),
         F.col("total_authors").cast("long"),
         F.col("total_journals").cast("long"),
         F.col("total_conferences").cast("long"),
-        F.when(both, F.least("_jmin", "_cmin")).cast("int").alias("earliest_year"),
-        F.when(both, F.greatest("_jmax", "_cmax")).cast("int").alias("latest_year"),
+        "earliest_year",
+        "latest_year",
     )
 
 

@@ -424,19 +424,23 @@ def author_articles_page(tables, author_id: int, start_year=None, end_year=None,
 # Years
 
 
-def year_summary_source(tables) -> DataFrame:
+def year_summary_source(tables, authors: bool = True) -> DataFrame:
+    """The stored year summary, else a computed one, if wished without the columns that take authors."""
     snapshot = getattr(tables, "snapshot", None)
     if snapshot is not None:
         stored = snapshot("year_summary")
         if stored is not None:
             return stored
-    return agg.year_summary(tables)
+    return agg.year_summary(tables) if authors else agg.yearly_articles(tables)
 
 
-def year_series(tables, start_year=None, end_year=None, include_partial_last_year=False) -> DataFrame:
-    """The year summary over a range, incomplete last year dropped."""
+def year_series(tables, start_year=None, end_year=None, include_partial_last_year=False, authors: bool = True) -> DataFrame:
+    """The year summary over a range, incomplete last year dropped.
+
+    Without ``authors``, the columns that count them may be missing.
+    """
     check_range(start_year, end_year)
-    rows = year_summary_source(tables).filter(agg.in_year_range(F.col("year"), start_year, end_year))
+    rows = year_summary_source(tables, authors).filter(agg.in_year_range(F.col("year"), start_year, end_year))
     if not include_partial_last_year:
         rows = trim_partial_last_year(rows, "total_articles")
     return rows.orderBy("year")

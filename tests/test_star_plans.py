@@ -1,6 +1,8 @@
 """Steps of the build whose cost per record decides how large a dump it can take."""
 
 from shelfmark.operators import aggregates, star
+from shelfmark.plans import charts
+from shelfmark.plans.warehouse import MemoryTables
 
 
 def _plans(df):
@@ -28,6 +30,12 @@ def test_canonical_forms_are_derived_once_per_booktitle(spark):
     assert {tuple(r) for r in aliases.collect()} == {("QZX (2)", "QZX", 1), ("QZX Workshops", "QZX", 1), ("qzx", "QZX", 1)}
 
 
+def test_the_latest_complete_year_takes_no_authorships(fixture_wh):
+    names = ("fact_journal_articles", "fact_conference_articles")
+    tables = MemoryTables({name: fixture_wh.table(name) for name in names})
+    assert charts.latest_complete_year_value(tables) == 2021
+
+
 def test_authorships_meet_their_articles_by_one_number(fixture_wh):
     joins = [line for line in _plans(aggregates.author_profiles(fixture_wh))[0].splitlines() if "Join " in line]
     assert len(joins) == 3 and not any("venue_type" in line for line in joins)
