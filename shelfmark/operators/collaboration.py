@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,24 +22,32 @@ _ARTICLE = ["venue_type", "article_id"]
 def coauthor_network(tables) -> DataFrame:
     """Every pair of authors with a common article: author_id < coauthor_id, shared_articles, first_year, last_year.
 
-    An article of n authors gives n * (n - 1) / 2 pairs.  The authors of a
-    large article are dealt to blocks and every two blocks meet by themselves,
-    so that even an article of thousands of authors is spread over many tasks.
+    An article of n authors gives n * (n - 1) / 2 pairs.  The authors of an
+    article come together as a list and are paired there.  A long list is cut
+    into blocks and every two blocks meet by themselves, so that even an article
+    of thousands of authors is spread over many tasks.
     """
-    links = tables.authorships()
-    large = links.groupBy(*_ARTICLE).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > BLOCK_AUTHORS)
-    large = large.select(*_ARTICLE, F.ceil(F.col("n") / BLOCK_AUTHORS).alias("blocks"))
-    dealt = (
-        links.join(tables.articles().select(*_ARTICLE, "year"), _ARTICLE)
-        .join(large, _ARTICLE, "left")
-        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        .withColumn("own", F.pmod(F.xxhash64("author_id"), F.col("blocks")))
+    pairs = reduce(DataFrame.unionByName, [_article_pairs(tables.bridge(kind), tables.facts(kind)) for kind in ("journal", "conference")])
+    return pairs.groupBy("author_id", "coauthor_id").agg(
+        F.count(F.lit(1)).alias("shared_articles"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
     )
-    left = dealt.select(*_ARTICLE, "author_id", "year", F.col("own").alias("low"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("high"))
-    right = dealt.select(*_ARTICLE, F.col("author_id").alias("other_id"), F.col("own").alias("high"), F.explode(F.sequence(F.lit(0).cast("long"), "own")).alias("low"))
-    met = left.join(right, [*_ARTICLE, "low", "high"]).filter("low < high OR author_id < other_id")
-    pairs = met.groupBy(F.least("author_id", "other_id").alias("author_id"), F.greatest("author_id", "other_id").alias("coauthor_id"))
-    return pairs.agg(F.count(F.lit(1)).alias("shared_articles"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+
+
+def _article_pairs(bridge: DataFrame, facts: DataFrame) -> DataFrame:
+    """author_id, coauthor_id and year for every article and every two of its authors."""
+    teams = bridge.groupBy("article_id").agg(F.sort_array(F.collect_set("author_id")).alias("team")).filter(F.size("team") > 1)
+    block = lambda number: F.slice("team", F.col(number) * BLOCK_AUTHORS + 1, F.lit(BLOCK_AUTHORS))
+    met = (
+        teams.join(facts.select("article_id", "year"), "article_id")
+        .withColumn("last", F.floor((F.size("team") - 1) / BLOCK_AUTHORS).cast("int"))
+        .withColumn("low", F.explode(F.sequence(F.lit(0), F.col("last"))))
+        .withColumn("high", F.explode(F.sequence("low", "last")))
+        .select("article_id", "low", "high", "year", block("low").alias("left"), block("high").alias("right"))
+        .repartition("article_id", "low", "high")
+    )
+    firsts = met.select("low", "high", "year", "right", F.posexplode("left").alias("place", "author_id"))
+    others = F.when(F.col("low") < F.col("high"), F.col("right")).otherwise(F.slice("right", F.col("place") + 2, F.lit(BLOCK_AUTHORS)))
+    return firsts.select("author_id", F.explode(others).alias("coauthor_id"), "year")
 
 
 def collaboration_distance(tables, author_id: int | None = None) -> DataFrame:

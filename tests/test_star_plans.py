@@ -1,6 +1,6 @@
 """Steps of the build whose cost per record decides how large a dump it can take."""
 
-from shelfmark.operators import aggregates, star
+from shelfmark.operators import aggregates, collaboration, star
 from shelfmark.plans import charts
 from shelfmark.plans.warehouse import MemoryTables
 
@@ -39,3 +39,8 @@ def test_the_latest_complete_year_takes_no_authorships(fixture_wh):
 def test_authorships_meet_their_articles_by_one_number(fixture_wh):
     joins = [line for line in _plans(aggregates.author_profiles(fixture_wh))[0].splitlines() if "Join " in line]
     assert len(joins) == 3 and not any("venue_type" in line for line in joins)
+
+
+def test_authors_are_paired_without_joining_authorships_to_each_other(fixture_wh):
+    plan = _plans(collaboration.coauthor_network(fixture_wh))[0]
+    assert plan.count("Join ") == 2
