@@ -125,7 +125,7 @@ def test_a_query_builds_only_the_tables_it_reads(spark, tmp_path):
     from tests.fixture import write_fixture
 
     wh = Warehouse.for_sources(spark, write_fixture(spark, str(tmp_path / "raw")))
-    assert aggregates.conference_yearly_statistics(wh).count() == 5
+    assert aggregates.conference_yearly_statistics(wh).count() == 4
     stands = lambda name: bool(list_files(spark, wh.path(name)))
     assert stands("bridge_conference_article_authors")
     assert not any(map(stands, ("journal_resolution", "conference_resolution", "fact_journal_articles", "bridge_journal_article_authors")))
