@@ -177,11 +177,11 @@ def refresh_warehouse(
     checks are stored in the warehouse as ``integrity_checks``, the counts of
     dropped names and authorships as ``removed_rows``; violations are logged.
     """
-    built = Warehouse(spark, os.path.join(root, "build"))
+    built = Warehouse(spark, os.path.join(root, "build"), unordered=WAREHOUSE_TABLES)
     build_warehouse(RawSources(spark, source_dir), built, journal_cutoff, conference_cutoff)
     export_dir = os.path.join(root, "export")
     export_tables(built, export_dir).collect()
-    loaded = Warehouse(spark, os.path.join(root, "loaded"))
+    loaded = Warehouse(spark, os.path.join(root, "loaded"), unordered=BRIDGES)
     load_warehouse(spark, export_dir, loaded).collect()
 
     rewritten = DIMENSIONS + BRIDGES

@@ -7,10 +7,11 @@ import os
 
 import pytest
 
+from shelfmark.operators.keys import cluster_by
 from shelfmark.operators.timeseries import heatmap_grid
-from shelfmark.plans import jobs, refresh
+from shelfmark.plans import jobs, refresh, warehouse
 from shelfmark.plans.warehouse import MemoryTables, Warehouse
-from shelfmark.schemas import WAREHOUSE_SCHEMAS
+from shelfmark.schemas import TABLE_CLUSTERING, WAREHOUSE_SCHEMAS
 from shelfmark.sources import exchange, raw
 from tests.conftest import rows
 
@@ -56,6 +57,14 @@ def test_repeated_names_and_their_authorships_are_removed(spark, faulty, tmp_pat
     ]
 
 
+def test_a_refresh_sorts_each_table_once(spark, fixture_source, tmp_path, monkeypatch):
+    sorted_by = []
+    monkeypatch.setattr(warehouse, "cluster_by", lambda df, *keys: sorted_by.append(keys) or cluster_by(df, *keys))
+    final, counts, _checks = refresh.refresh_warehouse(spark, fixture_source, str(tmp_path))
+    assert sorted(sorted_by) == sorted(TABLE_CLUSTERING.values())
+    assert dict(rows(counts)) == {name: final.table(name).count() for name in warehouse.WAREHOUSE_TABLES}
+
+
 def test_audit_counts_stores_and_logs_violations(spark, faulty, tmp_path, caplog):
     wh = Warehouse(spark, str(tmp_path))
     for name, df in faulty.tables.items():
